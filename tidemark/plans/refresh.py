@@ -183,8 +183,6 @@ def refresh_window(
         bad = status_domain_violations(raw, window)
         if bad.limit(1).count() > 0:
             raise CheckFailed(f"window {window} holds statuses the refined layer rejects")
-    if from_stage == "refined":
-        store.log_stage(run_id, "started", window, run_ts)
     stages = STAGES[STAGES.index(from_stage):]
     for stage in stages:
         if stage == "refined":
@@ -194,7 +192,6 @@ def refresh_window(
         else:
             metrics = write_summary(store, window, run_ts)
         result.stages.append(metrics)
-        store.log_stage(run_id, stage, window, run_ts)
     by_stage = {m.stage: m for m in result.stages}
     if "dedup" in by_stage:
         result.layer_rows["raw"] = by_stage["dedup"].rows_read or 0
@@ -204,47 +201,45 @@ def refresh_window(
         result.layer_rows["refined"] = by_stage["customer_daily"].rows_read or 0
     result.layer_rows["customer_daily"] = by_stage["customer_daily"].rows_written or 0
     result.layer_rows["summary"] = by_stage["summary"].rows_written or 0
-    store.log_stage(run_id, "finished", window, run_ts)
     if gate:
         enforce_gate(result.gate, window)
     return result
 
 
-def unfinished_run(store: LayerStore) -> tuple[str, DateWindow | None, dt.datetime, str] | None:
-    """The latest logged run that never finished: (run_id, window, run_ts, next stage)."""
-    log = store.run_log()
-    per_run = log.groupBy("run_id").agg(
-        F.min("recorded_at").alias("started_at"),
-        F.collect_set("stage").alias("stages"),
-        F.first("window_start").alias("window_start"),
-        F.first("window_end").alias("window_end"),
-        F.first("run_ts").alias("run_ts"),
-    )
-    open_runs = per_run.where(~F.array_contains("stages", "finished")).orderBy(F.col("started_at").desc()).limit(1).collect()
-    if not open_runs:
+def unfinished_stage(store: LayerStore, window: DateWindow | None) -> tuple[str, dt.datetime] | None:
+    """The first stage a stopped refresh of ``window`` left undone, with that run's stamp.
+
+    Every stage stamps the rows it writes with the run's ``processing_ts``. A layer
+    whose newest stamp in the window is older than the layer it is built from (or
+    that is empty while that layer is not) was not rebuilt by the last run.
+    """
+    newest = {
+        layer: store.read(layer, window).agg(F.max("processing_ts")).first()[0]
+        for layer in ("refined", "customer_daily", "summary")
+    }
+    run_ts = newest["refined"]
+    if run_ts is None:
         return None
-    row = open_runs[0]
-    done = set(row["stages"])
-    next_stage = next((s for s in STAGES if s not in done), "summary")
-    window = DateWindow(row["window_start"], row["window_end"]) if row["window_start"] is not None else None
-    return row["run_id"], window, row["run_ts"], next_stage
+    for stage in ("customer_daily", "summary"):
+        if newest[stage] is None or newest[stage] < run_ts:
+            return stage, run_ts
+    return None
 
 
 def resume_refresh(
     store: LayerStore,
     raw: DataFrame,
-    window: DateWindow | None = None,
+    window: DateWindow | None,
     run_ts: dt.datetime | None = None,
 ) -> RefreshResult:
-    """Finishes a refresh that stopped part-way, or runs ``window`` afresh when none did.
+    """Finishes a refresh of ``window`` that stopped part-way, or runs it afresh when none did.
 
-    The resumed run keeps the stopped run's window and stamp and redoes only the
-    stages it did not log, so the layers end as one uninterrupted run leaves them.
+    A stopped run is finished with its own stamp, redoing only the stages it did not
+    reach, so the layers end as one uninterrupted run leaves them. Without a stopped
+    run this is a plain refresh, which changes only ``processing_ts``.
     """
-    pending = unfinished_run(store)
+    pending = unfinished_stage(store, window)
     if pending is None:
-        if window is None:
-            raise ValueError("no unfinished refresh to resume and no window given")
         return refresh_window(store, raw, window, run_ts)
-    run_id, logged_window, logged_ts, next_stage = pending
-    return refresh_window(store, raw, logged_window, run_ts or logged_ts, run_id=run_id, from_stage=next_stage)
+    stage, stopped_ts = pending
+    return refresh_window(store, raw, window, stopped_ts, from_stage=stage)

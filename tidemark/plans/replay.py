@@ -99,7 +99,6 @@ def replay_in_order(
         window = DateWindow(run["start_date"], run["end_date"])
         known = events.where(F.col("ingested_at") <= timestamp_literal(run["requested_at"]))
         store.replace("refined", refresh.refined_rows(known.where(window.contains()), run_ts), window)
-        store.log_stage(str(run["run_id"]), "refined", window, run_ts)
         for day in window.dates():
             writer_of[day] = run["run_id"]
     spark = events.sparkSession

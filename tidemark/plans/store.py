@@ -9,7 +9,7 @@ files untouched. Tables are registered in a database of their own per store, and
 existing root is picked up again with ``RECOVER PARTITIONS``.
 
 Replacement is not atomic across layers and assumes one writer per store; a failed
-run is repaired by running it again, which the run log in ``runs`` makes possible.
+run is repaired by running it again (see ``tidemark.plans.refresh.resume_refresh``).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.window import DateWindow, timestamp_literal
+from tidemark.functions.window import DateWindow
 from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, LANDED_LINES, RAW_EVENTS, REFINED_EVENTS, EVENTS, columns
 
 # Raw rows keep the landed line they came from, so loads can tell what is already in.
@@ -36,16 +36,6 @@ RAW_STORED = T.StructType(
 )
 QUARANTINE = T.StructType(RAW_EVENTS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()), True)])
 REJECTED_LINES = T.StructType(LANDED_LINES.fields + [T.StructField("reason", T.StringType(), True)])
-RUN_LOG = T.StructType(
-    [
-        T.StructField("run_id", T.StringType(), True),
-        T.StructField("stage", T.StringType(), True),
-        T.StructField("window_start", T.DateType(), True),
-        T.StructField("window_end", T.DateType(), True),
-        T.StructField("run_ts", T.TimestampNTZType(), True),
-        T.StructField("recorded_at", T.TimestampNTZType(), True),
-    ]
-)
 
 
 @dataclass(frozen=True)
@@ -65,7 +55,6 @@ LAYERS = {
         Layer("latest", EVENTS),
         Layer("quarantine", QUARANTINE),
         Layer("rejected_lines", REJECTED_LINES, partitioned=False),
-        Layer("runs", RUN_LOG, partitioned=False),
     )
 }
 
@@ -100,21 +89,21 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.raw_base = raw_base
         self.database = "tidemark_" + uuid.uuid4().hex[:12]
+        self._registered: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
-        for layer in LAYERS.values():
-            self._register(layer)
 
     def _register(self, layer: Layer) -> None:
+        name = f"{self.database}.{layer.name}"
         stored = self._stored_order(layer)
         partition = "PARTITIONED BY (business_date)" if layer.partitioned else ""
         options = "OPTIONS (partitionOverwriteMode 'dynamic')" if layer.partitioned else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table(layer.name)} ({_ddl(stored)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(stored)}) USING parquet "
             f"{partition} LOCATION '{self.path(layer.name)}' {options}"
         )
         if layer.partitioned:
             try:
-                self.spark.sql(f"ALTER TABLE {self.table(layer.name)} RECOVER PARTITIONS")
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
             except Exception as error:  # a new root has no folder to scan yet
                 if "does not exist" not in str(error):
                     raise
@@ -127,6 +116,10 @@ class LayerStore:
         return T.StructType(data + [T.StructField("business_date", T.DateType(), True)])
 
     def table(self, layer: str) -> str:
+        """The layer's table name, registering the table over its folder on first use."""
+        if layer not in self._registered:
+            self._register(LAYERS[layer])
+            self._registered.add(layer)
         return f"{self.database}.{layer}"
 
     def path(self, layer: str) -> str:
@@ -215,16 +208,3 @@ class LayerStore:
     def overwrite(self, layer: str, rows: DataFrame) -> WriteResult:
         """Replaces the whole layer (every date) with ``rows``."""
         return self.replace(layer, rows, None)
-
-    # run log -----------------------------------------------------------------------------
-
-    def log_stage(self, run_id: str, stage: str, window: DateWindow | None, run_ts: dt.datetime) -> None:
-        start = window.start if window is not None else None
-        end = window.end if window is not None else None
-        row = self.spark.createDataFrame([(run_id, stage, start, end)], "run_id string, stage string, window_start date, window_end date")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = row.withColumn("run_ts", timestamp_literal(run_ts)).withColumn("recorded_at", timestamp_literal(now))
-        self.append("runs", row)
-
-    def run_log(self) -> DataFrame:
-        return self.read("runs")
