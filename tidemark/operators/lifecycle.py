@@ -7,8 +7,6 @@ sequences treat them as one event.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,55 +82,14 @@ def repriced_orders(events: DataFrame) -> DataFrame:
     )
 
 
-def _count_inversions(ids: np.ndarray, times: np.ndarray) -> int:
-    """Pairs where the higher id arrived strictly earlier, with a Fenwick tree over id ranks."""
-    order = np.lexsort((ids, times))
-    ids, times = ids[order], times[order]
-    ranks = np.searchsorted(np.unique(ids), ids) + 1
-    tree = np.zeros(len(ranks) + 1, dtype=np.int64)
-    seen = 0
-    count = 0
-    start = 0
-    while start < len(ids):
-        end = start
-        while end < len(ids) and times[end] == times[start]:
-            end += 1
-        for i in range(start, end):  # earlier instants only: equal times are ties, not inversions
-            r, not_above = ranks[i], 0
-            while r > 0:
-                not_above += tree[r]
-                r -= r & -r
-            count += seen - not_above
-        for i in range(start, end):
-            r = ranks[i]
-            while r < len(tree):
-                tree[r] += 1
-                r += r & -r
-        seen += end - start
-        start = end
-    return int(count)
-
-
-def _inversions(pdf: pd.DataFrame) -> pd.DataFrame:
-    count = _count_inversions(pdf["event_id"].to_numpy(), pdf["ingested_at"].to_numpy())
-    key = pdf.iloc[0]
-    return pd.DataFrame(
-        {
-            "order_id": [key["order_id"]],
-            "customer_id": [key["customer_id"]],
-            "business_date": [key["business_date"]],
-            "id_inversions": [count],
-        }
-    )
-
-
 def arrival_order_conflicts(events: DataFrame) -> DataFrame:
     """Order states whose ids disagree with arrival order, or with two events at one instant.
 
     Ties are counted from per-instant group sizes (k events at one instant make
-    k(k-1)/2 pairs) without pairing rows. Inversions are counted per order state by
-    a sort-based count over its distinct events; only states with events at two or
-    more instants and two or more ids need it.
+    k(k-1)/2 pairs), a partial-aggregated group-by. Inversions need every event of a
+    state, so only states with two or more instants gather their distinct
+    (arrival, id) pairs into one array, counted in the JVM with higher-order
+    functions; one order state's deliveries are few, and no pair becomes a row.
     """
     distinct = events.select("event_id", *STATE_KEY, "ingested_at").dropDuplicates(["event_id"])
     per_instant = distinct.groupBy(*STATE_KEY, "ingested_at").agg(F.count(F.lit(1)).alias("k"))
@@ -141,13 +98,18 @@ def arrival_order_conflicts(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("instants"),
     )
     candidates = ties.where(F.col("instants") > 1).select(*STATE_KEY)
-    inversions = (
+    gathered = (
         distinct.join(candidates, list(STATE_KEY), "left_semi")
         .groupBy(*STATE_KEY)
-        .applyInPandas(
-            _inversions, "order_id bigint, customer_id bigint, business_date date, id_inversions long"
-        )
+        .agg(F.collect_list(F.struct("ingested_at", "event_id")).alias("events"))
+    )
+    earlier_higher = F.transform(
+        "events",
+        lambda e: F.size(
+            F.filter("events", lambda o: (o["event_id"] > e["event_id"]) & (o["ingested_at"] < e["ingested_at"]))
+        ),
     )
+    inversions = gathered.select(*STATE_KEY, F.aggregate(earlier_higher, F.lit(0), lambda acc, n: acc + n).alias("id_inversions"))
     joined = ties.join(inversions, list(STATE_KEY), "left")
     return joined.select(
         *STATE_KEY,

@@ -20,7 +20,7 @@ from tidemark.functions.window import DateWindow, run_timestamp
 from tidemark.operators.quality import CheckFailed, quarantined, status_domain_violations
 from tidemark.operators.rollups import customer_day_totals, day_totals, stamped
 from tidemark.operators.versions import dedup_events, latest_states
-from tidemark.plans.store import LayerStore
+from tidemark.plans.store import LayerStore, observed
 from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, REFINED_EVENTS, columns
 
 LAYER_ORDER = ("raw", "refined", "customer_daily", "summary")
@@ -128,7 +128,7 @@ def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def _rows(observation: Observation) -> int:
-    return int(observation.get.get("rows") or 0)
+    return int(observed(observation).get("rows") or 0)
 
 
 def write_refined(store: LayerStore, raw: DataFrame, window: DateWindow | None, run_ts: dt.datetime) -> StageMetrics:

@@ -68,6 +68,14 @@ class WriteResult:
     emptied: list[dt.date] = field(default_factory=list)
 
 
+def observed(observation: Observation) -> dict:
+    """Metrics an ``Observation`` collected; empty when the plan had no rows to observe."""
+    try:
+        return observation.get or {}
+    except Exception:  # Spark drops the metrics of a plan it proves empty
+        return {}
+
+
 def without_lineage(raw_rows: DataFrame) -> DataFrame:
     """Raw rows that did not come from a landed line (lineage columns NULL)."""
     return (
@@ -175,12 +183,12 @@ class LayerStore:
                 ),
             )
         observation = Observation(f"{layer}_{uuid.uuid4().hex[:8]}")
-        observed = guarded.observe(
+        watched = guarded.observe(
             observation, F.count(F.lit(1)).alias("rows"), F.collect_set("business_date").alias("dates")
         )
-        ordered = observed.select(*columns(self._stored_order(meta)))
+        ordered = watched.select(*columns(self._stored_order(meta)))
         ordered.hint("rebalance", "business_date").write.insertInto(self.table(layer), overwrite=True)
-        metrics = observation.get
+        metrics = observed(observation)
         written = sorted(metrics.get("dates") or [])
         emptied = [
             d for d in self.partitions(layer) if d not in set(written) and (window is None or window.includes(d))
@@ -203,7 +211,7 @@ class LayerStore:
         if meta.partitioned:
             ordered = ordered.hint("rebalance", "business_date")
         ordered.write.insertInto(self.table(layer), overwrite=False)
-        return int(observation.get.get("rows") or 0)
+        return int(observed(observation).get("rows") or 0)
 
     def overwrite(self, layer: str, rows: DataFrame) -> WriteResult:
         """Replaces the whole layer (every date) with ``rows``."""
