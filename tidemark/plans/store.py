@@ -136,8 +136,12 @@ class LayerStore:
     # reading -----------------------------------------------------------------------------
 
     def read(self, layer: str, window: DateWindow | None = None) -> DataFrame:
-        """The layer in its own column order; a window prunes partitions at the scan."""
-        df = self.spark.table(self.table(layer))
+        """The layer in its own column order; a window prunes partitions at the scan.
+
+        The table's cached file listing is refreshed first: a write from another session
+        (such as a streaming micro-batch) does not refresh this session's cache.
+        """
+        df = self._fresh(layer)
         if window is not None:
             df = df.where(window.contains())
         if layer == "raw":
@@ -152,7 +156,12 @@ class LayerStore:
 
     def read_raw_lineage(self) -> DataFrame:
         """Raw rows this store loaded, with the landed line each came from."""
-        return self.spark.table(self.table("raw"))
+        return self._fresh("raw")
+
+    def _fresh(self, layer: str) -> DataFrame:
+        name = self.table(layer)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def partitions(self, layer: str) -> list[dt.date]:
         """Business dates the layer holds, from the catalog rather than the data."""
