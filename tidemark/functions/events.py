@@ -14,8 +14,12 @@ def is_allowed_status(status: str = "status") -> Column:
 
 
 def is_valid_event(status: str = "status", amount: str = "amount") -> Column:
-    """An event the layers use: an accepted status and an amount present."""
-    return is_allowed_status(status) & F.col(amount).isNotNull()
+    """An event the layers use: an accepted status and an amount present.
+
+    A plain ``IN`` (NULL for a NULL status, which a filter drops) so the predicate
+    reaches the Parquet scan.
+    """
+    return F.col(status).isin(*ALLOWED_STATUSES) & F.col(amount).isNotNull()
 
 
 def newest_first(arrival: str = "ingested_at", tiebreak: str = "event_id") -> list[Column]:
