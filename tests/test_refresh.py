@@ -160,3 +160,14 @@ def test_replay_set_based_equals_run_by_run(spark, raw):
     in_order, skipped = replay.replay_in_order(store, runs, raw, RUN_A)
     assert sorted(skipped) == [3, 5]
     assert same(set_based, in_order)
+
+
+def test_delete_window_empties_only_its_dates(spark, raw, seeded):
+    store = seeded()
+    refresh.refresh_window(store, raw, WINDOW, RUN_A)
+    outside = store.read("refined").where(~WINDOW.contains()).count()
+    store.delete_window(DateWindow.lookback("2025-11-30", 1))
+    for layer in ("refined", "customer_daily", "summary"):
+        assert store.read(layer, DateWindow.lookback("2025-11-30", 1)).count() == 0
+    assert store.read("summary", WINDOW).count() == 6
+    assert store.read("refined").where(~WINDOW.contains()).count() == outside

@@ -213,6 +213,13 @@ class LayerStore:
         self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (business_date = DATE'{day.isoformat()}') SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (business_date = DATE'{day.isoformat()}')")
 
+    def delete_window(self, window: DateWindow, layers: tuple[str, ...] = ("summary", "customer_daily", "refined")) -> None:
+        """Empties the window's dates in the given layers, the most derived first."""
+        for layer in layers:
+            for day in self.partitions(layer):
+                if window.includes(day):
+                    self._empty_partition(LAYERS[layer], day)
+
     def append(self, layer: str, rows: DataFrame) -> int:
         meta = LAYERS[layer]
         observation = Observation(f"{layer}_{uuid.uuid4().hex[:8]}")
