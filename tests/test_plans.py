@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-import pytest
 
 from tests.conftest import tables_dir
 from tidemark.functions.window import DateWindow

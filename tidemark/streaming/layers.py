@@ -25,7 +25,7 @@ from tidemark.operators.rollups import customer_day_totals, day_totals, stamped
 from tidemark.operators.versions import dedup_events, keep_newest, valid_events
 from tidemark.plans import loads, refresh
 from tidemark.plans.store import LayerStore
-from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, EVENTS, REFINED_EVENTS, STATE_KEY, columns
+from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, EVENTS, RAW_EVENTS, REFINED_EVENTS, STATE_KEY, columns
 
 ALL_LAYERS = ("refined", "latest", "customer_daily", "summary")
 
@@ -90,7 +90,7 @@ class TouchedDateRefresher:
         marked = lineage.where((F.col("line_source_file") == self.MARK) & (F.col("line_no") == batch_id))
         if marked.limit(1).count() == 0:
             rows = (
-                batch.select(*columns(self.store_raw_columns()))
+                batch.select(*columns(RAW_EVENTS))
                 .withColumn("line_source_file", F.lit(self.MARK))
                 .withColumn("line_no", F.lit(batch_id).cast("int"))
                 .withColumn("line_id", F.lit(None).cast("bigint"))
@@ -100,12 +100,6 @@ class TouchedDateRefresher:
         if not touched.is_empty:
             refresh.refresh_window(self.store, self.store.read("raw"), touched, self.run_ts)
 
-    @staticmethod
-    def store_raw_columns():
-        from tidemark.schemas import RAW_EVENTS
-
-        return RAW_EVENTS
-
 
 class LineLoader:
     """``foreachBatch`` function that appends each batch of landed lines to the raw log."""
