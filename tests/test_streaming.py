@@ -15,7 +15,8 @@ from tidemark.plans.store import LayerStore
 from tidemark.schemas import EVENTS, LANDED_LINES, RAW_EVENTS, columns
 from tidemark.session import new_work_folder
 from tidemark.sources.tables import landed_events, order_events
-from tidemark.streaming.layers import LayerMerger, LineLoader, file_stream, run_stream
+from tidemark.functions.window import DateSet
+from tidemark.streaming.layers import DeltaMerger, LayerMerger, LineLoader, compact, file_stream, read_layer, run_stream
 
 RUN = dt.datetime(2026, 1, 3)
 
@@ -83,3 +84,37 @@ def test_landed_lines_stream_equals_one_append(spark):
     loads.append_batch(batch, lines)
     cols = [c for c in columns(RAW_EVENTS) if c != "created_at"]
     assert same(loads.batch_in_log(streamed, lines).select(*cols), loads.batch_in_log(batch, lines).select(*cols))
+
+
+def test_delta_layers_from_split_batches_equal_batch_layers(spark, raw):
+    folder = new_work_folder(spark, "delta-in")
+    first, second = raw.randomSplit([0.6, 0.4], seed=9)
+    write_parts(first, folder, 3, 21)
+    store = LayerStore(spark, new_work_folder(spark, "delta-out"))
+    progress = f"{store.root}/_p"
+    merge = DeltaMerger(store, ("refined", "latest", "customer_daily", "summary"), RUN)
+    run_stream(file_stream(spark, folder, RAW_EVENTS, files_per_batch=1), merge, progress)
+    write_parts(second, folder, 2, 22)
+    run_stream(file_stream(spark, folder, RAW_EVENTS, files_per_batch=1), merge, progress)
+    merge(second, 99)
+    merge(second, 99)
+    assert same(read_layer(store, "refined"), versions.dedup_events(raw))
+    assert same(read_layer(store, "latest"), versions.latest_order_state(raw))
+    customer_days = rollups.customer_day_totals(versions.latest_order_state(raw))
+    assert same(read_layer(store, "customer_daily").drop("processing_ts"), customer_days)
+    assert same(read_layer(store, "summary").drop("processing_ts"), rollups.day_totals(customer_days))
+
+
+def test_compaction_keeps_the_current_rows(spark, raw):
+    store = LayerStore(spark, new_work_folder(spark, "compact"))
+    merge = DeltaMerger(store, ("latest", "customer_daily"), RUN)
+    first, second = raw.randomSplit([0.5, 0.5], seed=4)
+    merge(first, 0)
+    merge(second, 1)
+    days = DateSet.of(r[0] for r in raw.select("business_date").distinct().collect())
+    compact(store, "latest", days)
+    compact(store, "customer_daily", days)
+    assert store.read("latest_deltas").count() == read_layer(store, "latest").count()
+    assert same(read_layer(store, "latest"), versions.latest_order_state(raw))
+    customer_days = rollups.customer_day_totals(versions.latest_order_state(raw))
+    assert same(read_layer(store, "customer_daily").drop("processing_ts"), customer_days)

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import new_store
 from tidemark.plans.store import LayerStore
-from tidemark.schemas import EVENTS, LANDED_LINES, RAW_EVENTS, columns
+from tidemark.schemas import LANDED_LINES, RAW_EVENTS, columns
 from tidemark.sources.tables import order_events, refined_events, table_path
-from tidemark.streaming.layers import LayerMerger, LineLoader, TouchedDateRefresher, file_stream, run_stream
+from tidemark.streaming.layers import DeltaMerger, LineLoader, TouchedDateRefresher, file_stream, read_layer, run_stream
 
 
 def _events_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -25,31 +25,31 @@ def _events_stream(spark: SparkSession, tables_dir: str, files_per_batch: int |
 def maintain_layers(
     spark: SparkSession, stream: DataFrame, store: LayerStore, layers: tuple[str, ...], run_ts: dt.datetime | None = None
 ) -> None:
-    run_stream(stream, LayerMerger(store, layers, run_ts), f"{store.root}/_progress/layers")
+    run_stream(stream, DeltaMerger(store, layers, run_ts), f"{store.root}/_progress/layers")
 
 
 def stream_dedup_events(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     store = new_store(spark, "stream-dedup")
     maintain_layers(spark, _events_stream(spark, tables_dir, files_per_batch), store, ("refined",))
-    return store.read("refined").select(*columns(EVENTS))
+    return read_layer(store, "refined")
 
 
 def stream_latest_order_state(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     store = new_store(spark, "stream-latest")
     maintain_layers(spark, _events_stream(spark, tables_dir, files_per_batch), store, ("latest",))
-    return store.read("latest")
+    return read_layer(store, "latest")
 
 
 def stream_customer_daily_totals(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     store = new_store(spark, "stream-customer-daily")
     maintain_layers(spark, _events_stream(spark, tables_dir, files_per_batch), store, ("customer_daily",))
-    return store.read("customer_daily").drop("processing_ts")
+    return read_layer(store, "customer_daily").drop("processing_ts")
 
 
 def stream_daily_summary(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     store = new_store(spark, "stream-summary")
     maintain_layers(spark, _events_stream(spark, tables_dir, files_per_batch), store, ("summary",))
-    return store.read("summary").drop("processing_ts")
+    return read_layer(store, "summary").drop("processing_ts")
 
 
 def stream_refresh_touched_dates(

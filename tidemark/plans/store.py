@@ -38,6 +38,11 @@ QUARANTINE = T.StructType(RAW_EVENTS.fields + [T.StructField("reasons", T.ArrayT
 REJECTED_LINES = T.StructType(LANDED_LINES.fields + [T.StructField("reason", T.StringType(), True)])
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    """A delta layer's layout: the layer's columns plus the micro-batch that wrote the row."""
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+
+
 @dataclass(frozen=True)
 class Layer:
     name: str
@@ -55,6 +60,10 @@ LAYERS = {
         Layer("latest", EVENTS),
         Layer("quarantine", QUARANTINE),
         Layer("rejected_lines", REJECTED_LINES, partitioned=False),
+        Layer("refined_deltas", _with_batch(EVENTS)),
+        Layer("latest_deltas", _with_batch(EVENTS)),
+        Layer("customer_daily_deltas", _with_batch(CUSTOMER_DAILY)),
+        Layer("summary_deltas", _with_batch(DAILY_SUMMARY)),
     )
 }
 

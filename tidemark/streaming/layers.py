@@ -1,13 +1,16 @@
 """Keeping the layers current while events stream in.
 
 Every micro-batch goes through ``foreachBatch`` into the date-partitioned tables of a
-``LayerStore``. Only the business dates present in the batch are read, merged and
-rewritten (dynamic partition overwrite), so the state lives in the layer tables, and
-a batch costs work in proportion to the dates it touches, not to the whole history.
+``LayerStore``, so the state lives in tables, not in an unbounded state store.
 
-Merges are idempotent: the newest row per key wins, and merging a row already merged
+Two ways are offered. ``DeltaMerger`` (used by the streaming jobs) appends each
+batch's newest rows as deltas and recomputes only the customer-days and days it
+touched; readers take the newest version of every key. ``LayerMerger`` instead reads,
+merges and rewrites the dates a batch touches, leaving plain layer tables.
+
+Both are idempotent: the newest row per key wins, and merging a row already merged
 changes nothing. Together with the stream checkpoint (which replays an unfinished
-batch after a restart) no row is lost or doubled. The merged rows are checkpointed
+batch after a restart) no row is lost or doubled. Rewritten rows are checkpointed
 before they overwrite the dates they were read from, which cuts their lineage.
 """
 
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +28,7 @@ from tidemark.operators.rollups import customer_day_totals, day_totals, stamped
 from tidemark.operators.versions import dedup_events, keep_newest, valid_events
 from tidemark.plans import loads, refresh
 from tidemark.plans.store import LayerStore
-from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, EVENTS, RAW_EVENTS, REFINED_EVENTS, STATE_KEY, columns
+from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, EVENT_GRAIN, EVENTS, RAW_EVENTS, REFINED_EVENTS, STATE_KEY, columns
 
 ALL_LAYERS = ("refined", "latest", "customer_daily", "summary")
 
@@ -76,6 +79,78 @@ class LayerMerger:
             valid.unpersist()
 
 
+class DeltaMerger:
+    """``foreachBatch`` function that keeps the layers as append-only deltas per micro-batch.
+
+    Each batch appends its own newest rows per event grain and per order state, then
+    recomputes only the customer-days and days it touched and appends those. Readers
+    take the newest row per key (``read_layer``). Nothing is rewritten, so a batch
+    costs work in proportion to the batch and the customer-days it touches, however
+    large a date grows; a replayed batch appends rows identical to its first attempt,
+    which the newest-per-key read collapses.
+    """
+
+    def __init__(self, store: LayerStore, layers: tuple[str, ...] = ALL_LAYERS, run_ts: dt.datetime | None = None):
+        self.store = store
+        self.layers = layers
+        self.run_ts = run_ts
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        valid = valid_events(batch).select(*columns(EVENTS)).persist()
+        try:
+            touched = _touched(valid)
+            if touched.is_empty:
+                return
+            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+            if "refined" in self.layers:
+                self.store.append("refined_deltas", dedup_events(valid).select("*", tag))
+            wants_totals = "customer_daily" in self.layers or "summary" in self.layers
+            if "latest" in self.layers or wants_totals:
+                self.store.append("latest_deltas", keep_newest(valid, STATE_KEY).select("*", tag))
+            if wants_totals:
+                stamp = run_timestamp(self.run_ts)
+                pairs = valid.select("business_date", "customer_id").distinct()
+                states = read_layer(self.store, "latest", touched).join(pairs, ["business_date", "customer_id"], "left_semi")
+                rows = stamped(customer_day_totals(states), stamp).select(*columns(CUSTOMER_DAILY), tag)
+                self.store.append("customer_daily_deltas", rows)
+                if "summary" in self.layers:
+                    days = read_layer(self.store, "customer_daily", touched)
+                    self.store.append("summary_deltas", stamped(day_totals(days), stamp).select(*columns(DAILY_SUMMARY), tag))
+        finally:
+            valid.unpersist()
+
+
+# key of each delta layer; the newest version of a key wins
+DELTA_KEYS = {
+    "refined": (EVENT_GRAIN, None),
+    "latest": (STATE_KEY, None),
+    "customer_daily": (("business_date", "customer_id"), "batch_id"),
+    "summary": (("business_date",), "batch_id"),
+}
+
+
+def read_layer(store: LayerStore, layer: str, dates=None) -> DataFrame:
+    """The current rows of a layer kept as deltas: the newest version of every key."""
+    keys, version = DELTA_KEYS[layer]
+    deltas = store.read(f"{layer}_deltas", dates)
+    order = [F.col(version).desc()] if version else None
+    return keep_newest(deltas, keys, order).drop("batch_id")
+
+
+def compact(store: LayerStore, layer: str, dates) -> None:
+    """Rewrites the given dates of a delta layer as one version per key.
+
+    Readers then merge one version instead of one per batch. The current rows are
+    checkpointed before they overwrite the dates they were read from.
+    """
+    deltas = store.read(f"{layer}_deltas", dates)
+    newest = F.max("batch_id").over(Window.partitionBy("business_date"))
+    current = read_layer(store, layer, dates).join(
+        deltas.select("business_date", newest.alias("batch_id")).distinct(), "business_date"
+    )
+    store.replace(f"{layer}_deltas", current.checkpoint(), dates)
+
+
 class TouchedDateRefresher:
     """``foreachBatch`` function: append the batch to the raw log, then refresh the dates it touched."""
 
