@@ -20,12 +20,13 @@ RECOMMENDED_CONF = {
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables: ``spark.checkpoint.dir``.
 
-    Every executor must see this folder, so it is read from the session and never
-    chosen here. A session without it gets an error that says what to set.
+    Every executor must see this folder, so it is read from the session (the setting,
+    or a directory given to ``SparkContext.setCheckpointDir``) and never chosen here.
+    A session without either gets an error that says what to set.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor "
