@@ -56,3 +56,10 @@ def test_no_python_in_the_layer_builds(spark, capsys):
     for df in (layers.window_daily_status_totals(spark, tables_dir("sf0.001")), trends.daily_volume_anomalies(spark, tables_dir("sf0.001"))):
         text = plan(df, capsys)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_per_date_tables_are_broadcast_and_events_keep_their_spread(spark, capsys):
+    text = plan(layers.replay_refresh_runs(spark, tables_dir("sf0.001")), capsys)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    assert any("order_id" in e and "status" in e and "business_date" in e for e in exchanges)
+    assert "BroadcastHashJoin" in text

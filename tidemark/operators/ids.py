@@ -31,7 +31,8 @@ def number_in_order(
     else:
         offsets = offsets.withColumn("_first", F.lit(int(first)).cast("bigint"))
     within = Window.partitionBy("_bucket").orderBy(order_column)
-    numbered = bucketed.join(offsets, "_bucket").withColumn(
+    # one row per bucket of 2^20 ordering values: small enough to broadcast at any size
+    numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
         name, F.col("_first") + F.col("_before") + F.row_number().over(within) - F.lit(1)
     )
     return numbered.drop("_bucket", "_before", "_first")

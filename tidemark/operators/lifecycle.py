@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.events import arrival_order, is_allowed_status, oldest_first, status_rank
 from tidemark.functions.window import DateWindow, timestamp_literal
+from tidemark.operators.dimensions import per_date
 from tidemark.operators.versions import dedup_events, latest_order_state, valid_events
 from tidemark.schemas import STATE_KEY
 
@@ -179,7 +180,7 @@ def stale_refined_dates(events: DataFrame, refined: DataFrame) -> DataFrame:
     """Dates whose stored refined rows predate valid raw events that arrived later."""
     refreshed = refined.groupBy("business_date").agg(F.max("processing_ts").alias("last_refreshed_at"))
     valid = valid_events(events).select("event_id", "business_date", "ingested_at")
-    joined = valid.join(refreshed, "business_date", "left")
+    joined = valid.join(per_date(refreshed), "business_date", "left")
     late = joined.where(F.col("last_refreshed_at").isNull() | (F.col("ingested_at") > F.col("last_refreshed_at")))
     return late.groupBy("business_date", "last_refreshed_at").agg(
         F.count_distinct("event_id").alias("late_events"),
@@ -196,7 +197,7 @@ def point_in_time_states(events: DataFrame, window: DateWindow, known_at) -> Dat
 def missed_events(events: DataFrame, last_covering: DataFrame) -> DataFrame:
     """Valid events that arrived after the last refresh covering their date (or with none)."""
     valid = valid_events(events).select("event_id", "business_date", "ingested_at").dropDuplicates(["event_id"])
-    joined = valid.join(last_covering, "business_date", "left")
+    joined = valid.join(per_date(last_covering), "business_date", "left")
     return joined.where(
         F.col("last_covering_run_at").isNull() | (F.col("ingested_at") > F.col("last_covering_run_at"))
     ).select("event_id", "business_date", "ingested_at", "last_covering_run_at")

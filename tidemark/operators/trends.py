@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.dimensions import per_date
 from tidemark.schemas import ALLOWED_STATUSES, TOTAL_AMOUNT
 
 
@@ -87,7 +88,7 @@ def customer_shares(customer_days: DataFrame, day_rows: DataFrame, min_share: fl
     """Customers making up at least ``min_share`` of a day's (positive) order amount."""
     days = day_rows.where(F.col("total_amount") > 0).select("business_date", F.col("total_amount").alias("day_amount"))
     joined = customer_days.select("business_date", "customer_id", F.col("total_amount").alias("customer_amount")).join(
-        days, "business_date"
+        per_date(days), "business_date"
     )
     share = F.col("customer_amount").cast("double") / F.col("day_amount").cast("double")
     return joined.where(F.col("customer_amount") >= F.col("day_amount") * F.lit(min_share)).select(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.window import DEFAULT_LOOKBACK_DAYS, DateWindow, parse_iso_date, run_timestamp, timestamp_literal
+from tidemark.operators.dimensions import per_date
 from tidemark.operators.versions import keep_newest, valid_events
 from tidemark.plans import refresh
 from tidemark.plans.store import LayerStore
@@ -69,7 +70,7 @@ def replay_refresh_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     the join with the log broadcasts it once AQE has measured it.
     """
     last = last_covering_runs(runs, events)
-    seen = events.join(last, "business_date").where(F.col("ingested_at") <= F.col("requested_at"))
+    seen = events.join(per_date(last), "business_date").where(F.col("ingested_at") <= F.col("requested_at"))
     return keep_newest(valid_events(seen), EVENT_GRAIN).select(*columns(EVENTS), "run_id")
 
 
