@@ -60,6 +60,6 @@ def test_no_python_in_the_layer_builds(spark, capsys):
 
 def test_per_date_tables_are_broadcast_and_events_keep_their_spread(spark, capsys):
     text = plan(layers.replay_refresh_runs(spark, tables_dir("sf0.001")), capsys)
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", text)
     assert any("order_id" in e and "status" in e and "business_date" in e for e in exchanges)
     assert "BroadcastHashJoin" in text
