@@ -152,9 +152,9 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
 
 def source_file_lineage(events: DataFrame) -> DataFrame:
     """Per delivering file: rows, distinct events, exact re-deliveries and survivors of deduplication."""
-    per_event = events.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("copies_seen"), *[F.first(c).alias(c) for c in events.columns if c != "event_id"]
-    )
+    # copies of an event are identical rows, so grouping by every column collapses them
+    # with a hash aggregate (string keys hash; string values would force a sort)
+    per_event = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies_seen"))
     survivors = dedup_events(per_event).groupBy("source_file").agg(F.count(F.lit(1)).alias("surviving"))
     per_file = per_event.groupBy("source_file").agg(
         F.sum("copies_seen").alias("rows"), F.count(F.lit(1)).alias("distinct_events")

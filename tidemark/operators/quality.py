@@ -63,7 +63,7 @@ def status_domain_violations(events: DataFrame, window: DateWindow | None = None
     """Events (one row per event_id) whose status the refined layer would reject."""
     rows = events if window is None else events.where(window.contains())
     bad = rows.where(~is_allowed_status())
-    return bad.select("event_id", "order_id", "business_date", "status").dropDuplicates(["event_id"])
+    return bad.select("event_id", "order_id", "business_date", "status").distinct()
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
