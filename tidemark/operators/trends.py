@@ -63,7 +63,7 @@ def volume_anomalies(day_rows: DataFrame, baseline_days: int = 28, threshold: fl
     variance = (F.col("total_orders_sumsq") * F.lit(n) - F.col("total_orders_sum") * F.col("total_orders_sum")) / F.lit(n * n)
     stats = base.select("business_date", mean.alias("baseline_mean"), F.sqrt(F.greatest(variance, F.lit(0.0))).alias("baseline_std"))
     joined = series.join(stats, "business_date")
-    z = (F.col("total_orders") - F.col("baseline_mean")) / F.col("baseline_std")
+    z = F.when(F.col("baseline_std") > 0, (F.col("total_orders") - F.col("baseline_mean")) / F.col("baseline_std"))
     return joined.where(F.col("baseline_std") > 0).select(
         "business_date",
         F.col("total_orders").cast("int").alias("total_orders"),
