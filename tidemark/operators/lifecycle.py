@@ -45,6 +45,15 @@ def order_lifecycle_durations(events: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_valid_steps(events: DataFrame) -> DataFrame:
+    """Valid events reduced to what a history needs, copies collapsed by a map-side distinct.
+
+    However many copies of one event arrive, they shuffle as one row per map task, so
+    the per-state window below sees each event once.
+    """
+    return valid_events(events).select("event_id", *STATE_KEY, "status", "ingested_at").distinct()
+
+
 def _with_previous(valid: DataFrame) -> DataFrame:
     window = Window.partitionBy(*STATE_KEY).orderBy(*oldest_first())
     return valid.withColumn("previous_status", F.lag("status").over(window))
@@ -52,7 +61,7 @@ def _with_previous(valid: DataFrame) -> DataFrame:
 
 def status_transition_counts(events: DataFrame) -> DataFrame:
     """Per business date, adjacent status changes within each order state's history."""
-    steps = _with_previous(valid_events(events))
+    steps = _with_previous(_distinct_valid_steps(events))
     changes = steps.where(F.col("previous_status").isNotNull() & (F.col("previous_status") != F.col("status")))
     return changes.groupBy(
         "business_date", F.col("previous_status").alias("from_status"), F.col("status").alias("to_status")
@@ -62,7 +71,11 @@ def status_transition_counts(events: DataFrame) -> DataFrame:
 def status_regressions(events: DataFrame) -> DataFrame:
     """Order states whose status went backwards (paid then pending, reopened after cancel)."""
     window = Window.partitionBy(*STATE_KEY).orderBy(*oldest_first())
-    ranked = valid_events(events).withColumn("rank", status_rank()).withColumn("previous_rank", F.lag("rank").over(window))
+    ranked = (
+        _distinct_valid_steps(events)
+        .withColumn("rank", status_rank())
+        .withColumn("previous_rank", F.lag("rank").over(window))
+    )
     per_state = ranked.groupBy(*STATE_KEY).agg(
         F.count_if(F.col("rank") < F.col("previous_rank")).cast("int").alias("regressions"),
         F.max_by("status", arrival_order()).alias("final_status"),
