@@ -171,3 +171,13 @@ def test_delete_window_empties_only_its_dates(spark, raw, seeded):
         assert store.read(layer, DateWindow.lookback("2025-11-30", 1)).count() == 0
     assert store.read("summary", WINDOW).count() == 6
     assert store.read("refined").where(~WINDOW.contains()).count() == outside
+
+
+def test_command_line_refresh_then_resume(spark):
+    from tidemark.__main__ import main
+
+    folder = new_work_folder(spark, "cli-test")
+    assert main(["refresh", "--tables", tables_dir("odd"), "--store", folder, "--reference-date", "2025-11-30"], spark) == 0
+    assert main(["resume", "--tables", tables_dir("odd"), "--store", folder, "--reference-date", "2025-11-30"], spark) == 0
+    store = LayerStore(spark, folder)
+    assert store.read("summary", WINDOW).count() == 8
