@@ -1,4 +1,5 @@
-"""Command line for scheduled runs: ``spark-submit -m tidemark <command> ...`` or ``python -m tidemark``.
+"""Command line for scheduled runs: ``python -m tidemark <command> ...``, or this file under
+``spark-submit`` with the package shipped by ``--py-files``.
 
 Commands:
 
