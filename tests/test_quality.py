@@ -16,6 +16,7 @@ from tidemark.plans.refresh import GateFailed, enforce_gate, gate_checks
 
 @pytest.fixture
 def dirty(spark):
+    # deliberately corrupted raw events, made up for the test
     rows = [
         event(1, 10, "paid", "5.00"),
         event(2, 11, None, "5.00"),
@@ -73,6 +74,7 @@ def test_quarantine_lists_every_reason_sorted(dirty):
 
 
 def test_audits_find_repeats_and_missing_stamps(spark):
+    # a refined layer with a doubled row and a missing stamp, made up for the test
     rows = [(1, 10, 7, "paid", Decimal("5.00"), ts(0).date(), ts(0), "f", ts(1))] * 2 + [
         (2, 11, 7, "paid", Decimal("5.00"), ts(0).date(), ts(0), "f", None)
     ]
