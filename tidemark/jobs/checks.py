@@ -38,11 +38,13 @@ def check_status_domain(
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str, enforce: bool = False) -> DataFrame:
+    """Event ids held by more than one raw row; ``enforce`` refuses a log with any."""
     bad = quality.primary_key_violations(order_events(spark, tables_dir))
     return quality.enforce(bad, "primary-key check") if enforce else bad
 
 
 def check_type_bounds(spark: SparkSession, tables_dir: str, enforce: bool = False) -> DataFrame:
+    """Raw values over their declared widths (status 20, source label 50) or outside ``decimal(12,2)``."""
     bad = quality.type_bound_violations(order_events(spark, tables_dir))
     return quality.enforce(bad, "width check") if enforce else bad
 
@@ -60,12 +62,14 @@ def quarantine_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_variants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw status text with its row count and whether the refined layer accepts it."""
     return lifecycle.status_variants_report(order_events(spark, tables_dir))
 
 
 def audit_refined_unique(
     spark: SparkSession, tables_dir: str, reference_date: str = REFERENCE_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
+    """Refined grains stored more than once in the window; a healthy layer returns nothing."""
     return quality.repeated_grains(refined_events(spark, tables_dir), window(reference_date, lookback_days))
 
 
@@ -94,6 +98,7 @@ def reconcile_refined_with_raw(
 
 
 def stale_refined_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates whose stored refined rows predate valid raw events that arrived later, to rebuild next."""
     return lifecycle.stale_refined_dates(order_events(spark, tables_dir), refined_events(spark, tables_dir))
 
 
@@ -140,6 +145,7 @@ def layer_row_counts(
 def daily_row_counts(
     spark: SparkSession, tables_dir: str, reference_date: str = REFERENCE_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
+    """Raw rows beside stored refined rows per window date, to show what deduplication removed."""
     return reports.daily_row_counts(
         order_events(spark, tables_dir), refined_events(spark, tables_dir), window(reference_date, lookback_days)
     )
@@ -148,12 +154,14 @@ def daily_row_counts(
 def duplicate_groups(
     spark: SparkSession, tables_dir: str, reference_date: str = REFERENCE_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
+    """Raw grains delivered more than once in the window, with first and last arrival."""
     return reports.duplicate_groups(order_events(spark, tables_dir), window(reference_date, lookback_days))
 
 
 def list_refined_window(
     spark: SparkSession, tables_dir: str, reference_date: str = REFERENCE_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
+    """The stored refined rows of the window in review order."""
     return reports.window_listing(
         refined_events(spark, tables_dir),
         window(reference_date, lookback_days),
@@ -181,6 +189,7 @@ def list_summary_window(
     lookback_days: int = LOOKBACK_DAYS,
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
+    """Day rows built from the refined window, ordered by date."""
     w = window(reference_date, lookback_days)
     _, summary = refresh.build_layers(refined_events(spark, tables_dir).where(w.contains()), run_ts)
     return reports.window_listing(summary, w, "business_date")

@@ -122,6 +122,7 @@ def full_history_rebuild(spark: SparkSession, tables_dir: str, run_ts: dt.dateti
 
 
 def resolve_run_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each refresh request's effective window, with defaults applied and unusable requests flagged."""
     return replay.resolve_run_windows(refresh_runs(spark, tables_dir))
 
 
@@ -145,6 +146,7 @@ def events_missed_by_refreshes(spark: SparkSession, tables_dir: str) -> DataFram
 def latest_order_state(
     spark: SparkSession, tables_dir: str, reference_date: str = REFERENCE_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
+    """The newest valid event per order, customer and business date in the window, from the raw log."""
     w = window(reference_date, lookback_days)
     return versions.latest_order_state(order_events(spark, tables_dir).where(w.contains()))
 

@@ -16,52 +16,63 @@ def _totals(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def daily_summary_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day order counts and amounts over every calendar day, with seven-day moving averages."""
     _, days = _totals(spark, tables_dir)
     return trends.moving_average(days, 7)
 
 
 def top_customers_by_paid_amount(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the largest paid amount on each business date, ties by smaller id."""
     customer_days, _ = _totals(spark, tables_dir)
     return trends.top_customers(customer_days, "paid_amount", k)
 
 
 def customer_share_of_day(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Customers making up at least ``min_share`` of a day's positive order amount."""
     customer_days, days = _totals(spark, tables_dir)
     return trends.customer_shares(customer_days, days, min_share)
 
 
 def daily_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date, the share of orders and of amount that ended canceled."""
     _, days = _totals(spark, tables_dir)
     return trends.cancellation_rates(days)
 
 
 def daily_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose order count is more than three standard deviations from the previous 28 days."""
     _, days = _totals(spark, tables_dir)
     return trends.volume_anomalies(days, 28, 3.0)
 
 
 def customer_rolling_7day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer-day, orders and paid amount over the seven calendar days ending that day."""
     customer_days, _ = _totals(spark, tables_dir)
     return trends.rolling_customer_totals(customer_days, 7)
 
 
 def daily_amount_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """The next ``horizon`` days' counts and amounts by status: the same weekday's mean over four weeks."""
     _, days = _totals(spark, tables_dir)
     return trends.weekday_forecast(days, horizon)
 
 
 def late_volume_nowcast(spark: SparkSession, tables_dir: str, mature_after_days: int = 14) -> DataFrame:
+    """Each recent date's expected final event count, scaled up by the delay profile of mature dates."""
     return nowcast.nowcast_event_counts(order_events(spark, tables_dir), mature_after_days)
 
 
 def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per business date from a HyperLogLog++ sketch (about 1% standard error)."""
     return sketches.approx_distinct_per_day(order_events(spark, tables_dir))
 
 
 def approx_daily_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile of latest-state amounts per business date from a quantile summary."""
     states = versions.latest_order_state(order_events(spark, tables_dir))
     return sketches.approx_quantiles_per_day(states, "amount", (0.5, 0.95))
 
 
 def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers sending at least 1% of all distinct events, with their event counts."""
     return sketches.heavy_senders(order_events(spark, tables_dir), "customer_id", 0.01)
