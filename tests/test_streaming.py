@@ -118,3 +118,14 @@ def test_compaction_keeps_the_current_rows(spark, raw):
     assert same(read_layer(store, "latest"), versions.latest_order_state(raw))
     customer_days = rollups.customer_day_totals(versions.latest_order_state(raw))
     assert same(read_layer(store, "customer_daily").drop("processing_ts"), customer_days)
+
+
+def test_scheduled_compaction_keeps_results(spark, raw):
+    folder = new_work_folder(spark, "compact-every-in")
+    write_parts(raw, folder, 4, 31)
+    store = LayerStore(spark, new_work_folder(spark, "compact-every-out"))
+    merge = DeltaMerger(store, ("refined", "summary"), RUN, compact_every=2)
+    run_stream(file_stream(spark, folder, RAW_EVENTS, files_per_batch=1), merge, f"{store.root}/_p")
+    assert same(read_layer(store, "refined"), versions.dedup_events(raw))
+    customer_days = rollups.customer_day_totals(versions.latest_order_state(raw))
+    assert same(read_layer(store, "summary").drop("processing_ts"), rollups.day_totals(customer_days))

@@ -90,10 +90,18 @@ class DeltaMerger:
     which the newest-per-key read collapses.
     """
 
-    def __init__(self, store: LayerStore, layers: tuple[str, ...] = ALL_LAYERS, run_ts: dt.datetime | None = None):
+    def __init__(
+        self,
+        store: LayerStore,
+        layers: tuple[str, ...] = ALL_LAYERS,
+        run_ts: dt.datetime | None = None,
+        compact_every: int | None = None,
+    ):
+        """``compact_every``: after every that many batches, collapse the touched dates' versions."""
         self.store = store
         self.layers = layers
         self.run_ts = run_ts
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         valid = valid_events(batch).select(*columns(EVENTS)).persist()
@@ -101,24 +109,38 @@ class DeltaMerger:
             touched = _touched(valid)
             if touched.is_empty:
                 return
-            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-            if "refined" in self.layers:
-                self.store.append("refined_deltas", dedup_events(valid).select("*", tag))
-            wants_totals = "customer_daily" in self.layers or "summary" in self.layers
-            if "latest" in self.layers or wants_totals:
-                self.store.append("latest_deltas", keep_newest(valid, STATE_KEY).select("*", tag))
-            if wants_totals:
-                stamp = run_timestamp(self.run_ts)
-                pairs = valid.select("business_date", "customer_id").distinct()
-                states = read_layer(self.store, "latest", touched).join(pairs, ["business_date", "customer_id"], "left_semi")
-                rows = stamped(customer_day_totals(states), stamp).select(*columns(CUSTOMER_DAILY), tag)
-                self.store.append("customer_daily_deltas", rows)
-                if "summary" in self.layers:
-                    days = read_layer(self.store, "customer_daily", touched)
-                    self.store.append("summary_deltas", stamped(day_totals(days), stamp).select(*columns(DAILY_SUMMARY), tag))
+            self._append(valid, batch_id, touched)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                for layer in self._kept():
+                    compact(self.store, layer, touched)
         finally:
             valid.unpersist()
 
+    def _kept(self) -> list[str]:
+        kept = [layer for layer in ("refined", "latest") if layer in self.layers]
+        if "customer_daily" in self.layers or "summary" in self.layers:
+            kept = [*dict.fromkeys([*kept, "latest", "customer_daily"])]
+        if "summary" in self.layers:
+            kept.append("summary")
+        return kept
+
+    def _append(self, valid: DataFrame, batch_id: int, touched: DateSet) -> None:
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        if "refined" in self.layers:
+            self.store.append("refined_deltas", dedup_events(valid).select("*", tag))
+        wants_totals = "customer_daily" in self.layers or "summary" in self.layers
+        if "latest" in self.layers or wants_totals:
+            self.store.append("latest_deltas", keep_newest(valid, STATE_KEY).select("*", tag))
+        if wants_totals:
+            stamp = run_timestamp(self.run_ts)
+            pairs = valid.select("business_date", "customer_id").distinct()
+            states = read_layer(self.store, "latest", touched).join(pairs, ["business_date", "customer_id"], "left_semi")
+            rows = stamped(customer_day_totals(states), stamp).select(*columns(CUSTOMER_DAILY), tag)
+            self.store.append("customer_daily_deltas", rows)
+            if "summary" in self.layers:
+                days = read_layer(self.store, "customer_daily", touched)
+                self.store.append("summary_deltas", stamped(day_totals(days), stamp).select(*columns(DAILY_SUMMARY), tag))
+
 
 # key of each delta layer; the newest version of a key wins
 DELTA_KEYS = {
