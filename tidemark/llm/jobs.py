@@ -6,13 +6,35 @@ results are returned as digests (counts, hashes) that two runs can compare row b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, quality, sharding, simhash
+from tidemark.llm import bpe, chat, decontamination, quality, sharding, simhash, token_counts, token_files, toxicity
+from tidemark.session import new_work_folder
 from tidemark.sources.tables import read_table
 
 SHARDS = 8
+TOXIC_SCORE = 0.3
+HELD_OUT_FOLD, FOLDS = 2, 4
+END_ID = 2
+
+
+def tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed quarter of all documents that toxicity models never learn from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str, documents: DataFrame) -> toxicity.Model:
+    """Learns from the labels of ``documents`` that are not held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out())
+    return toxicity.fit(documents, labels)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +77,52 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, by a model that never saw the held-out ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    scored = toxicity.score(documents, toxicity_model(spark, tables_dir, documents))
+    return scored.select(
+        F.col("id").alias("doc_id"),
+        F.coalesce(held_out("id"), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "n_terms",
+        "n_misspelled",
+        "n_quoted",
+    )
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    path = tokenizer("byte_bpe_50k.json")
+    encode, decode = bpe.encoder(spark, path), bpe.decoder(spark, path)
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every document's token ids to files and returns what reads back, as digests."""
+    folder = new_work_folder(spark, "token-files")
+    documents = read_table(spark, tables_dir, "documents")
+    files = token_files.write_token_files(documents, folder, tokenizer("word_bpe_49k.json"), END_ID)
+    return token_files.read_documents(files, folder).select(
+        F.col("id").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens within, above and cut at every context limit."""
+    documents = read_table(spark, tables_dir, "documents")
+    return token_counts.length_histogram(token_counts.token_lengths(documents, tokenizer("byte_bpe_50k.tiktoken")))
+
+
+def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation that begins no longer one, as one training text."""
+    return chat.format_conversations(read_table(spark, tables_dir, "conversations"))
