@@ -124,7 +124,7 @@ class Model:
 
     lexicon: Lexicon
     clean: frozenset[str]
-    weights: np.ndarray = field(default_factory=lambda: np.array([-np.inf, 0, 0, 0, 0]))
+    weights: np.ndarray = field(default_factory=lambda: np.array([-1e9, 0, 0, 0, 0]))
     _pieces: dict[str, int] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
@@ -151,7 +151,8 @@ class Model:
         return found
 
     def scores(self, findings: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(features(findings) @ np.nan_to_num(self.weights, neginf=-1e9), -700, 700)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-(features(findings) @ self.weights)))
 
 
 def quoted(pieces: list[str], at: int, reach: int = CONTEXT_WORDS) -> bool:
