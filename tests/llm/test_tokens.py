@@ -37,10 +37,11 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(spark):
 def test_words_that_fail_the_pair_check_are_merged_like_all_others():
     with open(path("byte_bpe_50k.json"), encoding="utf-8") as file:
         codec = bpe.Codec(file.read())
-    words = {word.encode() for text in (prose(30, 400), "aaaaaaa " * 3) for word in text.split()}
-    encoded = codec.encode([word.decode() for word in words])
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoded] == [codec.merged(word) for word in words]
-    assert codec.decode([None, 10**9, -1, *codec.merged(b"kept")]) == "kept"
+    words = sorted({word for text in (prose(30, 400), "aaaaaaa " * 3, "the quick brown fox") for word in text.split()})
+    tokens, owner = codec.merged([word.encode() for word in words])
+    encoded = [np.frombuffer(ids, np.int32).tolist() for ids in codec.encode(words)]
+    assert encoded == [tokens[owner == k].tolist() for k in range(len(words))]
+    assert codec.decode([None, 10**9, -1, *encoded[0]]) == words[0]
 
 
 @pytest.mark.parametrize("file_rows", [50, 10_000])

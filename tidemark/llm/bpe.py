@@ -17,17 +17,19 @@ encoded alone, so repeated rows and other columns make no difference.
 
 from __future__ import annotations
 
-import heapq
 import json
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import parts
+
 CACHED_PIECES = 400_000
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -36,6 +38,7 @@ _WORD = regex.compile(
 )
 _BLANK_EDGE = regex.compile(rf"[{_SPACE}]|.*[{_SPACE}]\Z|\Z", regex.DOTALL)
 _NEVER = np.iinfo(np.int64).max
+_BORDER = "\u0100"  # between words, where letters stand for bytes
 
 
 def byte_letters() -> dict[str, int]:
@@ -45,35 +48,39 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
+def token_bytes(described: dict) -> list[bytes]:
+    """The bytes that each id of a vocabulary stands for."""
+    letters, named = byte_letters(), described["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
+    found = [b""] * (1 + max([*named.values(), *special.values()]))
+    for token, number in named.items():
+        if token not in special:
+            found[number] = bytes(letters[letter] for letter in token)
+    for token, number in special.items():
+        found[number] = token.encode()
+    return found
+
+
 class Codec:
     """Encodes and decodes with one vocabulary, given as the text of its JSON file."""
 
     def __init__(self, vocabulary: str):
         described = json.loads(vocabulary)
-        letters = byte_letters()
         named = described["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        self.size = 1 + max([*named.values(), *self.special.values()])
-        self.bytes_of = [b""] * self.size
-        for token, number in named.items():
-            if token not in self.special:
-                self.bytes_of[number] = bytes(letters[letter] for letter in token)
-        self.id_of = {b: k for k, b in enumerate(self.bytes_of) if b}
-        for token, number in self.special.items():
-            self.bytes_of[number] = token.encode()
-        self.longest = max(map(len, self.id_of))
+        self.bytes_of = token_bytes(described)
+        self.size = len(self.bytes_of)
+        ordinary = set(range(self.size)) - set(self.special.values())
+        self.id_of = {self.bytes_of[k]: k for k in ordinary if self.bytes_of[k]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
         # For each token the merge that made it: when (-1 for single bytes), and of what.
         self.made = np.full(self.size, -1, np.int64)
         self.left, self.right = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, merge in enumerate(described["model"]["merges"]):
-            one, two = merge.split(" ") if isinstance(merge, str) else merge
-            pair, whole = (named[one], named[two]), named[one + two]
-            self.merges[pair] = (rank, whole)
-            self.made[whole], self.left[whole], self.right[whole] = rank, *pair
-        keys = np.array([one * self.size + two for one, two in self.merges], np.int64)
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in described["model"]["merges"]]
+        one, two, self._whole = np.array([(named[a], named[b], named[a + b]) for a, b in merges], np.int64).reshape(-1, 3).T
+        self.made[self._whole], self.left[self._whole], self.right[self._whole] = np.arange(len(merges)), one, two
+        keys = one * self.size + two
         self._order = np.argsort(keys)
         self._pairs = np.append(keys[self._order], _NEVER)
         every = np.arange(self.size)
@@ -82,8 +89,12 @@ class Codec:
         for token in every[np.argsort(self.made)]:
             if self.made[token] >= 0:
                 whole[token] &= whole[self.left[token]] & whole[self.right[token]]
-        for token in every[~whole]:
-            self.id_of.pop(self.bytes_of[token], None)
+        self._byte_ids = np.array([self.id_of[bytes([byte])] for byte in range(256)], np.int64)
+        self._matcher = ahocorasick.Automaton()
+        for token, number in self.id_of.items():
+            if whole[number]:
+                self._matcher.add_word(token.decode("latin-1"), number)
+        self._matcher.make_automaton()
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes | None] = {}
 
@@ -120,41 +131,53 @@ class Codec:
             two_taken[seconds], two[seconds] = self.made[b[~back]], self.left[b[~back]]
         return crossed
 
-    def _proposed(self, word: bytes) -> list[int]:
-        """The longest token that fits, again and again."""
-        tokens, start, end = [], 0, len(word)
-        while start < end:
-            stop = min(end, start + self.longest)
-            while (token := self.id_of.get(word[start:stop])) is None:
-                stop -= 1
-            tokens.append(token)
-            start = stop
-        return tokens
-
-    def merged(self, word: bytes) -> list[int]:
-        """The word's tokens by merging step by step, the first merge of the list first."""
-        tokens = [self.id_of[word[k : k + 1]] for k in range(len(word))]
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-        waiting: list[tuple[int, int, int, int]] = []
-
-        def offer(at: int) -> None:
-            if at >= 0 and after[at] < len(tokens):
-                merge = self.merges.get((tokens[at], tokens[after[at]]))
-                if merge:
-                    heapq.heappush(waiting, (merge[0], at, after[at], merge[1]))
-
-        for at in range(len(tokens) - 1):
-            offer(at)
-        while waiting:
-            rank, at, other, whole = heapq.heappop(waiting)
-            if tokens[at] < 0 or after[at] != other or self.merges.get((tokens[at], tokens[other]), (-1,))[0] != rank:
-                continue
-            tokens[at], tokens[other], after[at] = whole, -1, after[other]
-            if after[at] < len(tokens):
-                before[after[at]] = at
-            offer(before[at])
-            offer(at)
-        return [token for token in tokens if token >= 0]
+    def _proposed(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token that fits, again and again: all tokens, and the number of the word of each."""
+        text = _BORDER.join(word.decode("latin-1") for word in words)
+        found = np.array(list(self._matcher.iter_long(text)), np.int64).reshape(-1, 2)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        return found[:, 1], np.searchsorted(ends, found[:, 0], side="right")
+
+    def _ranks_at(self, tokens: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each token ``at`` a place with the next one of its word."""
+        following = np.minimum(at + 1, len(tokens) - 1)
+        inside = (owner[at] == owner[following]) & (following > at)
+        return np.where(inside, self._rank(tokens[at], tokens[following]), _NEVER)
+
+    def merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens by merging step by step, and the number of the word of each.
+
+        All words take their next merge at the same time, each the first of the list
+        that it still has, wherever it occurs.
+        """
+        tokens = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), [len(word) for word in words])
+        rank = self._ranks_at(tokens, owner, np.arange(len(tokens)))
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(tokens):
+            starts = np.append(True, owner[1:] != owner[:-1])
+            least = np.minimum.reduceat(rank, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+            going = least < _NEVER
+            if not going.all():
+                done.append((tokens[~going], owner[~going]))
+                tokens, owner, rank, least = tokens[going], owner[going], rank[going], least[going]
+                if not len(tokens):
+                    break
+            at = np.flatnonzero(rank == least)
+            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+            at = at[(at - run) % 2 == 0]  # of equal pairs that overlap, the ones further left
+            tokens[at] = self._whole[rank[at]]
+            left = np.ones(len(tokens), bool)
+            left[at + 1] = False
+            at = (np.cumsum(left) - 1)[at]
+            tokens, owner, rank = tokens[left], owner[left], rank[left]
+            changed = np.concatenate([at, at[at > 0] - 1])
+            rank[changed] = self._ranks_at(tokens, owner, changed)
+        if not done:
+            return tokens, owner
+        tokens, owner = (np.concatenate(column) for column in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        return tokens[order], owner[order]
 
     def _learn(self, words: Iterable[str]) -> None:
         """Adds the ids of new words to the cache."""
@@ -162,14 +185,17 @@ class Codec:
         if not new:
             return
         encoded = [word.encode() for word in new]
-        proposed = [self._proposed(word) for word in encoded]
-        flat = np.array([token for tokens in proposed for token in tokens], np.int64)
-        owner = np.repeat(np.arange(len(new)), [len(tokens) for tokens in proposed])
+        tokens, owner = self._proposed(encoded)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
-        failed = inner[self._joined(flat[inner], flat[inner + 1])]
-        for k in np.unique(owner[failed]).tolist():
-            proposed[k] = self.merged(encoded[k])
-        self._words.update((word, np.array(tokens, np.int32).tobytes()) for word, tokens in zip(new, proposed))
+        failed = np.unique(owner[inner[self._joined(tokens[inner], tokens[inner + 1])]])
+        self._keep(new, tokens, owner)
+        if len(failed):
+            self._keep([new[k] for k in failed], *self.merged([encoded[k] for k in failed]))
+
+    def _keep(self, words: list[str], tokens: np.ndarray, owner: np.ndarray) -> None:
+        ids = tokens.astype(np.int32).tobytes()
+        ends = (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
+        self._words.update((word, ids[ends[k] : ends[k + 1]]) for k, word in enumerate(words))
 
     def _split(self, text: str) -> list[str | int]:
         """The words of a text, and the ids of special tokens between them."""
@@ -184,7 +210,11 @@ class Codec:
         return b"".join(np.int32(w).tobytes() if isinstance(w, int) else self._words[w] for w in words)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers.
+        """The ids of each text as little-endian 32-bit numbers."""
+        return [ids for part in parts(texts) for ids in self._encode(part)]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
+        """Encodes texts that are few enough to be held word by word.
 
         No word reaches over a single space between two other characters, so texts are
         cut there and the ids of a piece looked up whole. A text with other white space
@@ -214,12 +244,15 @@ class Codec:
         return found
 
     def decode(self, ids: list[int | None]) -> str:
-        """The text of the ids; bytes that are no UTF-8 become replacement characters."""
-        try:
-            joined = b"".join(map(self.bytes_of.__getitem__, ids))
-        except (IndexError, TypeError):
-            joined = b"".join(self.bytes_of[k] for k in ids if k is not None and 0 <= k < self.size)
-        return joined.decode("utf-8", "replace")
+        return decoded(self.bytes_of, ids)
+
+
+def decoded(bytes_of: list[bytes], ids: list[int | None]) -> str:
+    """The text of the ids; bytes that are no UTF-8 become replacement characters."""
+    known = ids if ids and None not in ids and min(ids) >= 0 and max(ids) < len(bytes_of) else None
+    if known is None:
+        known = [k for k in ids if k is not None and 0 <= k < len(bytes_of)]
+    return b"".join(map(bytes_of.__getitem__, known)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -227,6 +260,11 @@ def codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(vocabulary: str) -> list[bytes]:
+    return token_bytes(json.loads(vocabulary))
+
+
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """Lists of 32-bit ids as an Arrow array, without a Python object for each id."""
     ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype(np.int32)
@@ -251,8 +289,8 @@ def decoder(spark: SparkSession, vocabulary_path: str) -> Callable[[str | Column
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        own = codec(shared.value)
-        return pa.array([own.decode(row.values.to_pylist() if row.is_valid else []) for row in ids], pa.string())
+        own = _token_bytes(shared.value)
+        return pa.array([decoded(own, row.values.to_pylist() if row.is_valid else []) for row in ids], pa.string())
 
     return decode
 
