@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from tidemark.llm.batches import parts as in_parts
+
 SEQUENCE_LENGTH = 2048
 FILE_ROWS = 16_000
 BATCH_SEQUENCES = 1024
-CACHED_PIECES = 600_000
+CACHED_PIECES = 500_000
 
 # Python also splits at these four, which tokenizers take as characters.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -53,6 +55,9 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and ``end_id``, as numbers of the encoder's ``kind``."""
+        return [ids for part in in_parts(texts) for ids in self._encode(part, end_id)]
+
+    def _encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         if len(self._pieces) > CACHED_PIECES:
             self._pieces.clear()
         cut = [self._cut(text or "") for text in texts]
