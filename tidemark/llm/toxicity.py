@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import parts
 from tidemark.session import shared_root
 
 # At most so many labelled documents are learned from, those with the smallest hashed ids.
@@ -34,7 +35,7 @@ MIN_LIFT = 8.0
 MIN_EVIDENCE = 12.0
 MISSPELLED_LENGTH = 5
 CONTEXT_WORDS = 8
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 
 OPENING, CLOSING = frozenset("\"“„«‟"), frozenset("\"”“»‟")
 _EDGES = string.punctuation + "“”„«»‟‚‘’…¿¡–—"
@@ -137,6 +138,9 @@ class Model:
 
     def findings(self, texts: list[str | None]) -> np.ndarray:
         """For each text the number of terms, misspelled terms and quoted ones, and of words."""
+        return np.concatenate([np.zeros((0, 4)), *map(self._findings, parts(texts))])
+
+    def _findings(self, texts: list[str | None]) -> np.ndarray:
         if len(self._pieces) > CACHED_PIECES:
             self._pieces.clear()
         cut = [(text or "").split() for text in texts]
