@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-FEED_TABLES = ("order_events", "refined_events", "landed_events", "refresh_runs")
+FEED_TABLES = ("order_events", "refined_events", "landed_events", "refresh_runs", "customer_daily", "daily_summary")
 
 
 def tables_root() -> str:

@@ -5,7 +5,7 @@ Commands:
 
 * ``refresh``: rebuild the three layers of a store for one window from a raw log;
 * ``resume``: finish a refresh of a window that stopped part-way;
-* ``validate``: print the validation report of a window.
+* ``validate``: print the validation report of the stored layers for a window.
 
 The session comes from ``spark-submit`` (or the local defaults); the store folder
 must be one every executor can reach.
@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tidemark.functions.window import DEFAULT_LOOKBACK_DAYS, DateWindow
+from tidemark.jobs.checks import validated
 from tidemark.plans import refresh
 from tidemark.plans.store import LayerStore
 from tidemark.sources.tables import order_events
@@ -29,7 +30,7 @@ def _arguments(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tidemark")
     parser.add_argument("command", choices=("refresh", "resume", "validate"))
     parser.add_argument("--tables", required=True, help="folder holding order_events.parquet and the other tables")
-    parser.add_argument("--store", help="folder of the stored layers (refresh, resume)")
+    parser.add_argument("--store", help="folder of the stored layers")
     parser.add_argument("--reference-date", default=dt.date.today().isoformat(), help="last business date, YYYY-MM-DD")
     parser.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="days before the reference date")
     parser.add_argument("--strict", action="store_true", help="refuse a window holding statuses the layers reject")
@@ -40,15 +41,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = _arguments(sys.argv[1:] if argv is None else argv)
     spark = spark or SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate()
     window = DateWindow.lookback(args.reference_date, args.lookback_days)
-    if args.command == "validate":
-        from tidemark.jobs.checks import validation_report
-
-        validation_report(spark, args.tables, args.reference_date, args.lookback_days).show(200, truncate=False)
-        return 0
     if not args.store:
-        raise SystemExit("--store is required for refresh and resume")
+        raise SystemExit("--store is required")
     store = LayerStore(spark, args.store)
     raw = order_events(spark, args.tables)
+    if args.command == "validate":
+        found = validated(raw, *(store.read(layer) for layer in refresh.STAGES), window)
+        for check, item, value in found.collect():
+            print(check, item, value, sep="\t")
+        return 0
     if args.command == "refresh":
         result = refresh.refresh_window(store, raw, window, strict=args.strict)
     else:

@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from tidemark.schemas import AMOUNT, STATUS_MAX_CHARS
 
-# Formats a landed line must follow, one per typed column.
-DIGITS = r"^[0-9]+$"
-DECIMAL_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# Formats a landed line must follow, one per typed column; \z does not pass a final line break.
+DIGITS = r"^[0-9]+\z"
+DECIMAL_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def strip_spaces(text: str | Column) -> Column:
     """Removes leading and trailing U+0020 only; other white space is kept."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(col, r"^ +| +$", "")
+    return F.trim(col)
 
 
 def parse_id(text: Column) -> Column:

@@ -75,7 +75,7 @@ def timestamp_literal(value: dt.datetime) -> Column:
 
 
 def _strict_date_expr(col: Column) -> Column:
-    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), col.try_cast("date"))
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), col.try_cast("date"))
 
 
 def parse_iso_date(text: str | Column) -> Column:

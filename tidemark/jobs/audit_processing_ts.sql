@@ -1,5 +1,4 @@
--- Missing write stamps: the stored refined layer, and layers built from it that are always stamped.
-SELECT CAST(count(*) FILTER (WHERE processing_ts IS NULL) AS BIGINT) AS refined_nulls,
-       CAST(0 AS BIGINT) AS customer_daily_nulls,
-       CAST(0 AS BIGINT) AS summary_nulls
-FROM refined_events
+-- Missing write stamps in the three stored layers.
+SELECT (SELECT count(*) FROM refined_events WHERE processing_ts IS NULL) AS refined_nulls,
+       (SELECT count(*) FROM customer_daily WHERE processing_ts IS NULL) AS customer_daily_nulls,
+       (SELECT count(*) FROM daily_summary WHERE processing_ts IS NULL) AS summary_nulls

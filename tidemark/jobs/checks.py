@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.window import run_timestamp
+from tidemark.functions.window import DateWindow
 from tidemark.jobs import LOOKBACK_DAYS, REFERENCE_DATE, new_store, window
+from tidemark.jobs.layers import reconcile_customer_days, reconcile_days
 from tidemark.operators import lifecycle, quality, reports
 from tidemark.operators.versions import dedup_events
 from tidemark.plans import refresh
 from tidemark.plans.store import without_lineage
 from tidemark.schemas import EVENTS, columns
-from tidemark.sources.tables import order_events, refined_events
+from tidemark.sources.tables import order_events, read_table, refined_events
+
+# The layers as earlier refreshes left them.
+STORED_LAYERS = ("refined_events", "customer_daily", "daily_summary")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str, enforce: bool = False) -> DataFrame:
@@ -73,11 +78,9 @@ def audit_refined_unique(
     return quality.repeated_grains(refined_events(spark, tables_dir), window(reference_date, lookback_days))
 
 
-def audit_processing_ts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Missing write stamps in the refined layer and in the layers built from it over every date."""
-    refined = refined_events(spark, tables_dir)
-    customer_daily, summary = refresh.build_layers(refined, run_ts)
-    return quality.missing_stamps(refined, customer_daily, summary)
+def audit_processing_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing write stamps in the three stored layers, over every date."""
+    return quality.missing_stamps(*(read_table(spark, tables_dir, name) for name in STORED_LAYERS))
 
 
 def reconcile_refined_with_raw(
@@ -202,66 +205,41 @@ def summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_report(
-    spark: SparkSession,
-    tables_dir: str,
-    reference_date: str = REFERENCE_DATE,
-    lookback_days: int = LOOKBACK_DAYS,
-    run_ts: dt.datetime | None = None,
+    spark: SparkSession, tables_dir: str, reference_date: str = REFERENCE_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The post-load validation script for a window as one table of (check, item, value).
+    """The post-load validation of the stored layers for a window; see ``validated``."""
+    stored = [read_table(spark, tables_dir, name) for name in STORED_LAYERS]
+    return validated(order_events(spark, tables_dir), *stored, window(reference_date, lookback_days))
 
-    Counts per layer and per date, duplicate grains, the size of each review listing,
-    the three uniqueness audits, both reconciliations and the stamp check. Healthy
-    layers show zeros for every audit, reconciliation and stamp row.
-    """
-    from tidemark.jobs.layers import reconcile_customer_days, reconcile_days
 
-    w = window(reference_date, lookback_days)
-    run_ts = run_timestamp(run_ts)
-    raw = order_events(spark, tables_dir)
-    refined = refined_events(spark, tables_dir)
-    customer_daily, summary = refresh.build_layers(refined.where(w.contains()), run_ts)
+def validated(raw: DataFrame, refined: DataFrame, customer_daily: DataFrame, summary: DataFrame, w: DateWindow) -> DataFrame:
+    """Stored layers checked for a window, as one table of (check, item, value).
+
+    Counts per layer and per date and the number of duplicate grains describe the load.
+    The three uniqueness audits, both reconciliations and the missing stamps are zero for
+    healthy layers. Each layer is compared with a rebuild from the stored layer below it.
+    """
+    layers = dict(zip(refresh.LAYER_ORDER, (raw, refined, customer_daily, summary)))
 
     def scalar(check: str, item: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(
-            F.lit(check).alias("check"), F.lit(item).alias("item"), "value"
-        )
+        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(check).alias("check"), F.lit(item).alias("item"), "value")
 
-    counts = _layer_count_frame(spark, tables_dir, w).select(
-        F.lit("layer_row_counts").alias("check"), F.col("layer").alias("item"), F.col("row_count").alias("value")
-    )
+    def row(check: str, item: Column, value: str) -> Column:
+        return F.struct(F.lit(check).alias("check"), item.alias("item"), F.col(value).alias("value"))
+
+    day = F.col("business_date").cast("string")
     per_date = reports.daily_row_counts(raw, refined, w)
-    daily = per_date.select(
-        F.lit("daily_row_counts").alias("check"),
-        F.concat(F.col("business_date").cast("string"), F.lit(" raw")).alias("item"),
-        F.col("raw_rows").alias("value"),
-    ).unionByName(
-        per_date.select(
-            F.lit("daily_row_counts").alias("check"),
-            F.concat(F.col("business_date").cast("string"), F.lit(" refined")).alias("item"),
-            F.col("dedup_rows").alias("value"),
-        )
-    )
+    daily = [row("daily_row_counts", F.concat_ws(" ", day, F.lit(name)), c) for name, c in (("raw", "raw_rows"), ("refined", "dedup_rows"))]
     stamps = quality.missing_stamps(refined, customer_daily, summary)
-    stamp_rows = stamps.select(
-        F.lit("audit_processing_ts").alias("check"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in stamps.columns])),
-    )
     parts = [
-        counts,
-        daily,
+        reports.layer_row_counts(layers, w).select(F.lit("layer_row_counts").alias("check"), F.col("layer").alias("item"), F.col("row_count").alias("value")),
+        per_date.select(F.inline(F.array(*daily))),
         scalar("duplicate_groups", "groups", reports.duplicate_groups(raw, w)),
-        scalar("list_refined_window", "rows", refined.where(w.contains())),
-        scalar("list_customer_daily_window", "rows", customer_daily),
-        scalar("list_summary_window", "rows", summary),
         scalar("audit_refined_unique", "repeated_grains", quality.repeated_grains(refined, w)),
         scalar("audit_customer_daily_unique", "repeated_keys", quality.repeated_customer_days(customer_daily, w)),
         scalar("audit_summary_unique", "repeated_dates", quality.repeated_days(summary, w)),
         scalar("reconcile_customer_daily", "differences", reconcile_customer_days(customer_daily, refined, w)),
         scalar("reconcile_daily_summary", "differences", reconcile_days(summary, customer_daily, w)),
-        stamp_rows,
+        stamps.select(F.inline(F.array(*(row("audit_processing_ts", F.lit(c), c) for c in stamps.columns)))),
     ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    return reduce(DataFrame.unionByName, parts)

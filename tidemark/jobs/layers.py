@@ -47,7 +47,7 @@ def build_customer_orders_daily(
     w = window(reference_date, lookback_days)
     store = new_store(spark, "customer-daily")
     refined = refined_events(spark, tables_dir).where(w.contains())
-    store.replace("customer_daily", refresh.customer_daily_rows(refined, run_timestamp(run_ts)), w)
+    refresh.write_customer_daily(store, w, run_timestamp(run_ts), refined)
     return store.read("customer_daily", w)
 
 
@@ -63,7 +63,7 @@ def build_orders_daily_summary(
     run_ts = run_timestamp(run_ts)
     store = new_store(spark, "summary")
     refined = refined_events(spark, tables_dir).where(w.contains())
-    store.replace("customer_daily", refresh.customer_daily_rows(refined, run_ts), w)
+    refresh.write_customer_daily(store, w, run_ts, refined)
     refresh.write_summary(store, w, run_ts)
     return store.read("summary", w)
 

@@ -8,7 +8,7 @@ their events have all arrived, the share of a date's events that arrive within
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.lifecycle import distinct_events
@@ -24,12 +24,10 @@ def delay_profile(events: DataFrame, as_of, mature_after_days: int) -> DataFrame
     capped = per_delay.select(F.least("delay_days", F.lit(mature_after_days)).alias("delay_days"), "n").groupBy(
         "delay_days"
     ).agg(F.sum("n").alias("n"))
-    # at most mature_after_days + 1 rows, so a running sum over them is cheap
-    running = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy(F.lit(1))
-    return capped.select(
-        "delay_days", (F.sum("n").over(running) / F.sum("n").over(everything)).alias("arrived_share")
-    )
+    # at most mature_after_days + 1 rows on both sides; days without an arrival keep the share before them
+    days = capped.agg(F.sum("n").alias("all")).select("all", F.explode(F.sequence(F.lit(0), F.lit(mature_after_days))).alias("day"))
+    arrived = days.join(capped, F.col("delay_days") <= F.col("day"), "left").groupBy("day", "all").agg(F.sum("n").alias("n"))
+    return arrived.select(F.col("day").alias("delay_days"), (F.coalesce("n", F.lit(0)) / F.col("all")).alias("arrived_share"))
 
 
 def nowcast_event_counts(events: DataFrame, mature_after_days: int = 14) -> DataFrame:

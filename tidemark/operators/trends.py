@@ -8,6 +8,8 @@ step is an ordinary partial-aggregated group-by.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,6 @@ def trailing_sums(series: DataFrame, offsets: tuple[int, int], *measures: str) -
     ).withColumn("target", F.date_add("business_date", F.col("lag")))
     return spread.groupBy(F.col("target").alias("business_date")).agg(
         F.count(F.lit(1)).alias("days"), *[F.sum(m).alias(f"{m}_sum") for m in measures],
-        *[F.sum(F.col(m) * F.col(m)).alias(f"{m}_sumsq") for m in measures],
     )
 
 
@@ -56,12 +57,15 @@ def moving_average(day_rows: DataFrame, days: int = 7) -> DataFrame:
 
 def volume_anomalies(day_rows: DataFrame, baseline_days: int = 28, threshold: float = 3.0) -> DataFrame:
     """Days whose order count departs from the previous ``baseline_days`` by more than ``threshold`` sigmas."""
-    series = complete_series(day_rows, "total_orders").withColumn("total_orders", F.col("total_orders").cast("bigint"))
-    base = trailing_sums(series, (1, baseline_days), "total_orders").where(F.col("days") == baseline_days)
-    n = float(baseline_days)
-    mean = F.col("total_orders_sum") / F.lit(n)
-    variance = (F.col("total_orders_sumsq") * F.lit(n) - F.col("total_orders_sum") * F.col("total_orders_sum")) / F.lit(n * n)
-    stats = base.select("business_date", mean.alias("baseline_mean"), F.sqrt(F.greatest(variance, F.lit(0.0))).alias("baseline_std"))
+    series = complete_series(day_rows, "total_orders")
+    feeds = series.select(
+        F.explode(F.sequence(F.lit(1), F.lit(baseline_days))).alias("lag"), "business_date", F.col("total_orders").cast("double")
+    )
+    stats = (
+        feeds.groupBy(F.date_add("business_date", F.col("lag")).alias("business_date"))
+        .agg(F.count(F.lit(1)).alias("days"), F.avg("total_orders").alias("baseline_mean"), F.stddev_pop("total_orders").alias("baseline_std"))
+        .where(F.col("days") == baseline_days)
+    )
     joined = series.join(stats, "business_date")
     z = F.when(F.col("baseline_std") > 0, (F.col("total_orders") - F.col("baseline_mean")) / F.col("baseline_std"))
     return joined.where(F.col("baseline_std") > 0).select(
@@ -84,14 +88,14 @@ def top_customers(customer_days: DataFrame, measure: str = "paid_amount", k: int
     return ranked.select("business_date", F.col("rank").cast("int"), "customer_id", measure)
 
 
-def customer_shares(customer_days: DataFrame, day_rows: DataFrame, min_share: float = 0.05) -> DataFrame:
+def customer_shares(customer_days: DataFrame, day_rows: DataFrame, min_share: str = "0.05") -> DataFrame:
     """Customers making up at least ``min_share`` of a day's (positive) order amount."""
     days = day_rows.where(F.col("total_amount") > 0).select("business_date", F.col("total_amount").alias("day_amount"))
     joined = customer_days.select("business_date", "customer_id", F.col("total_amount").alias("customer_amount")).join(
         per_date(days), "business_date"
     )
     share = F.col("customer_amount").cast("double") / F.col("day_amount").cast("double")
-    return joined.where(F.col("customer_amount") >= F.col("day_amount") * F.lit(min_share)).select(
+    return joined.where(F.col("customer_amount") >= F.col("day_amount") * F.lit(Decimal(min_share))).select(
         "business_date", "customer_id", "customer_amount", "day_amount", share.alias("share")
     )
 

@@ -16,7 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.window import DateWindow, run_timestamp
+from tidemark.functions.events import is_valid_event
+from tidemark.functions.window import DateWindow, run_timestamp, timestamp_literal
 from tidemark.operators.quality import CheckFailed, quarantined, status_domain_violations
 from tidemark.operators.rollups import customer_day_totals, day_totals, stamped
 from tidemark.operators.versions import dedup_events, latest_states
@@ -122,36 +123,58 @@ def build_layers(refined: DataFrame, run_ts: dt.datetime | None = None) -> tuple
 # the stages ----------------------------------------------------------------------------
 
 
-def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    observation = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+@dataclass
+class Counted:
+    """Rows that are counted as the write they feed reads them."""
 
+    source: DataFrame
+    observation: Observation = field(default_factory=lambda: Observation(f"rows_{uuid.uuid4().hex[:8]}"))
 
-def _rows(observation: Observation) -> int:
-    return int(observed(observation).get("rows") or 0)
+    @property
+    def rows(self) -> DataFrame:
+        return self.source.observe(self.observation, F.count(F.lit(1)).alias("rows"))
 
+    @property
+    def count(self) -> int:
+        return int(observed(self.observation, self.source).get("rows") or 0)
 
-def write_refined(store: LayerStore, raw: DataFrame, window: DateWindow | None, run_ts: dt.datetime) -> StageMetrics:
-    """Replaces the window in the refined layer and quarantines the window's invalid events."""
-    raw_window = raw if window is None else raw.where(window.contains())
-    read, read_obs = _count(raw_window, "raw_read")
-    result = store.replace("refined", refined_rows(read, run_ts), window)
-    store.replace("quarantine", quarantined(raw_window), window)
-    return StageMetrics("dedup", _rows(read_obs), None, result.rows)
 
+def report(store: LayerStore, metrics: StageMetrics, run_ts: dt.datetime) -> StageMetrics:
+    """Adds a stage's row counts to the store's run reports."""
+    counts = [(metrics.stage, metrics.rows_read, metrics.rows_selected, metrics.rows_written)]
+    rows = store.spark.createDataFrame(counts, "stage string, rows_read bigint, rows_selected bigint, rows_written bigint")
+    store.append("run_reports", rows.withColumn("processing_ts", timestamp_literal(run_ts)))
+    return metrics
 
-def write_customer_daily(store: LayerStore, window: DateWindow | None, run_ts: dt.datetime) -> StageMetrics:
-    refined, read_obs = _count(store.read("refined", window), "refined_read")
-    states, selected_obs = _count(latest_states(refined), "states")
-    rows = stamped(customer_day_totals(states), run_ts).select(*columns(CUSTOMER_DAILY))
+
+def write_refined(store: LayerStore, raw: DataFrame, window: DateWindow | None, run_ts: dt.datetime) -> StageMetrics:
+    """Quarantines the window's invalid events, then replaces the window in the refined layer.
+
+    In this order a refined window with the run's stamp tells that both are done.
+    """
+    raw_window = raw if window is None else raw.where(window.contains())
+    invalid = ~F.coalesce(is_valid_event(), F.lit(False))
+    store.replace("quarantine", quarantined(raw_window.where(invalid)), window)
+    read = Counted(raw_window)
+    result = store.replace("refined", refined_rows(read.rows, run_ts), window)
+    return report(store, StageMetrics("dedup", read.count, None, result.rows), run_ts)
+
+
+def write_customer_daily(
+    store: LayerStore, window: DateWindow | None, run_ts: dt.datetime, refined: DataFrame | None = None
+) -> StageMetrics:
+    """Replaces the window's customer-day totals, from the store's refined layer unless given one."""
+    read = Counted(store.read("refined", window) if refined is None else refined)
+    states = Counted(latest_states(read.rows))
+    rows = stamped(customer_day_totals(states.rows), run_ts).select(*columns(CUSTOMER_DAILY))
     result = store.replace("customer_daily", rows, window)
-    return StageMetrics("customer_daily", _rows(read_obs), _rows(selected_obs), result.rows)
+    return report(store, StageMetrics("customer_daily", read.count, states.count, result.rows), run_ts)
 
 
 def write_summary(store: LayerStore, window: DateWindow | None, run_ts: dt.datetime) -> StageMetrics:
-    customer_daily, read_obs = _count(store.read("customer_daily", window), "customer_daily_read")
-    result = store.replace("summary", summary_rows(customer_daily, run_ts), window)
-    return StageMetrics("summary", _rows(read_obs), None, result.rows)
+    read = Counted(store.read("customer_daily", window))
+    result = store.replace("summary", summary_rows(read.rows, run_ts), window)
+    return report(store, StageMetrics("summary", read.count, None, result.rows), run_ts)
 
 
 STAGES = ("refined", "customer_daily", "summary")
@@ -198,8 +221,9 @@ def refresh_window(
         result.layer_rows["refined"] = by_stage["dedup"].rows_written or 0
     else:
         result.layer_rows["raw"] = raw.where(window.contains()).count() if window is not None else raw.count()
-        result.layer_rows["refined"] = by_stage["customer_daily"].rows_read or 0
-    result.layer_rows["customer_daily"] = by_stage["customer_daily"].rows_written or 0
+        resumed = by_stage.get("customer_daily")
+        result.layer_rows["refined"] = resumed.rows_read or 0 if resumed else store.read("refined", window).count()
+    result.layer_rows["customer_daily"] = by_stage["summary"].rows_read or 0
     result.layer_rows["summary"] = by_stage["summary"].rows_written or 0
     if gate:
         enforce_gate(result.gate, window)
@@ -207,21 +231,25 @@ def refresh_window(
 
 
 def unfinished_stage(store: LayerStore, window: DateWindow | None) -> tuple[str, dt.datetime] | None:
-    """The first stage a stopped refresh of ``window`` left undone, with that run's stamp.
+    """The first stage to redo so that the window ends as its last run would have left it, with that run's stamp.
 
-    Every stage stamps the rows it writes with the run's ``processing_ts``. A layer
-    whose newest stamp in the window is older than the layer it is built from (or
-    that is empty while that layer is not) was not rebuilt by the last run.
+    Every stage stamps the rows it writes with the run's ``processing_ts``. A window is
+    finished when each of its dates has that one stamp in all three layers and no layer
+    holds a date that the layer below it lacks. Dates of the refined layer with older
+    stamps may be waiting to be emptied, so they call for the whole run.
     """
-    newest = {
-        layer: store.read(layer, window).agg(F.max("processing_ts")).first()[0]
-        for layer in ("refined", "customer_daily", "summary")
-    }
-    run_ts = newest["refined"]
+    stamps = {}
+    for layer in STAGES:
+        per_date = store.read(layer, window).groupBy("business_date")
+        rows = per_date.agg(F.min("processing_ts"), F.max("processing_ts")).collect()
+        stamps[layer] = {row[0]: (row[1], row[2]) for row in rows}
+    run_ts = max((last for _, last in stamps["refined"].values() if last is not None), default=None)
     if run_ts is None:
         return None
-    for stage in ("customer_daily", "summary"):
-        if newest[stage] is None or newest[stage] < run_ts:
+    if any(stamp != (run_ts, run_ts) for stamp in stamps["refined"].values()):
+        return "refined", run_ts
+    for stage in STAGES[1:]:
+        if stamps[stage] != stamps["refined"]:
             return stage, run_ts
     return None
 

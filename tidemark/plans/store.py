@@ -15,6 +15,7 @@ run is repaired by running it again (see ``tidemark.plans.refresh.resume_refresh
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 
@@ -35,6 +36,11 @@ RAW_STORED = T.StructType(
     ]
 )
 QUARANTINE = T.StructType(RAW_EVENTS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()), True)])
+RUN_REPORT = T.StructType(
+    [T.StructField("stage", T.StringType(), True)]
+    + [T.StructField(name, T.LongType(), True) for name in ("rows_read", "rows_selected", "rows_written")]
+    + [T.StructField("processing_ts", T.TimestampNTZType(), True)]
+)
 REJECTED_LINES = T.StructType(LANDED_LINES.fields + [T.StructField("reason", T.StringType(), True)])
 
 
@@ -60,6 +66,7 @@ LAYERS = {
         Layer("latest", EVENTS),
         Layer("quarantine", QUARANTINE),
         Layer("rejected_lines", REJECTED_LINES, partitioned=False),
+        Layer("run_reports", RUN_REPORT, partitioned=False),
         Layer("refined_deltas", _with_batch(EVENTS)),
         Layer("latest_deltas", _with_batch(EVENTS)),
         Layer("customer_daily_deltas", _with_batch(CUSTOMER_DAILY)),
@@ -77,12 +84,25 @@ class WriteResult:
     emptied: list[dt.date] = field(default_factory=list)
 
 
-def observed(observation: Observation) -> dict:
-    """Metrics an ``Observation`` collected; empty when the plan had no rows to observe."""
+class MetricsLost(RuntimeError):
+    """A write finished, but what it wrote is not known."""
+
+
+def observed(observation: Observation, rows: DataFrame) -> dict:
+    """Metrics an ``Observation`` collected on ``rows``.
+
+    Spark drops the metrics of a plan it proves empty, so missing ones are taken as
+    zero only after looking; otherwise they are an error.
+    """
     try:
-        return observation.get or {}
-    except Exception:  # Spark drops the metrics of a plan it proves empty
+        found = observation.get
+    except Exception:  # how a lost metric shows depends on where it was lost
+        found = None
+    if found:
+        return found
+    if rows.isEmpty():
         return {}
+    raise MetricsLost("the metrics of a write were lost; repeat the run, nothing was emptied")
 
 
 def without_lineage(raw_rows: DataFrame) -> DataFrame:
@@ -105,7 +125,7 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw_base = raw_base
-        self.database = "tidemark_" + uuid.uuid4().hex[:12]
+        self.database = "tidemark_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]
         self._registered: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
 
@@ -206,7 +226,7 @@ class LayerStore:
         )
         ordered = watched.select(*columns(self._stored_order(meta)))
         ordered.hint("rebalance", "business_date").write.insertInto(self.table(layer), overwrite=True)
-        metrics = observed(observation)
+        metrics = observed(observation, rows)
         written = sorted(metrics.get("dates") or [])
         emptied = [
             d for d in self.partitions(layer) if d not in set(written) and (window is None or window.includes(d))
@@ -236,7 +256,7 @@ class LayerStore:
         if meta.partitioned:
             ordered = ordered.hint("rebalance", "business_date")
         ordered.write.insertInto(self.table(layer), overwrite=False)
-        return int(observed(observation).get("rows") or 0)
+        return int(observed(observation, rows).get("rows") or 0)
 
     def overwrite(self, layer: str, rows: DataFrame) -> WriteResult:
         """Replaces the whole layer (every date) with ``rows``."""

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.schemas import LANDED_LINES, RAW_EVENTS, REFINED_EVENTS, REFRESH_RUNS
+from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, LANDED_LINES, RAW_EVENTS, REFINED_EVENTS, REFRESH_RUNS
 
 # Declared layouts of the tables a job reads; reading with them skips schema inference
 # and fails early when a delivery changes type.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "order_events": RAW_EVENTS,
     "refined_events": REFINED_EVENTS,
+    "customer_daily": CUSTOMER_DAILY,
+    "daily_summary": DAILY_SUMMARY,
     "landed_events": LANDED_LINES,
     "refresh_runs": REFRESH_RUNS,
 }

@@ -18,16 +18,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.events import is_valid_event
 from tidemark.functions.window import DateSet, run_timestamp
+from tidemark.operators.dimensions import per_date
+from tidemark.operators.quality import quarantined
 from tidemark.operators.rollups import customer_day_totals, day_totals, stamped
 from tidemark.operators.versions import dedup_events, keep_newest, valid_events
 from tidemark.plans import loads, refresh
-from tidemark.plans.store import LayerStore
+from tidemark.plans.store import QUARANTINE, LayerStore
 from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, EVENT_GRAIN, EVENTS, RAW_EVENTS, REFINED_EVENTS, STATE_KEY, columns
 
 ALL_LAYERS = ("refined", "latest", "customer_daily", "summary")
@@ -45,6 +48,13 @@ def _touched(batch: DataFrame) -> DateSet:
     return DateSet.of(r[0] for r in batch.select("business_date").distinct().collect() if r[0] is not None)
 
 
+def quarantine_batch(store: LayerStore, batch: DataFrame) -> None:
+    """Adds a batch's invalid events to the quarantine, each once however often the batch is replayed."""
+    invalid = quarantined(batch.where(~F.coalesce(is_valid_event(), F.lit(False)))).dropDuplicates(["event_id"])
+    held = store.read("quarantine", _touched(invalid)).select("event_id")
+    store.append("quarantine", invalid.select(*columns(QUARANTINE)).join(held, "event_id", "left_anti").checkpoint())
+
+
 class LayerMerger:
     """``foreachBatch`` function that folds each batch of raw events into the chosen layers."""
 
@@ -104,6 +114,8 @@ class DeltaMerger:
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if "refined" in self.layers:
+            quarantine_batch(self.store, batch)
         valid = valid_events(batch).select(*columns(EVENTS)).persist()
         try:
             touched = _touched(valid)
@@ -166,10 +178,8 @@ def compact(store: LayerStore, layer: str, dates) -> None:
     checkpointed before they overwrite the dates they were read from.
     """
     deltas = store.read(f"{layer}_deltas", dates)
-    newest = F.max("batch_id").over(Window.partitionBy("business_date"))
-    current = read_layer(store, layer, dates).join(
-        deltas.select("business_date", newest.alias("batch_id")).distinct(), "business_date"
-    )
+    newest = deltas.groupBy("business_date").agg(F.max("batch_id").alias("batch_id"))
+    current = read_layer(store, layer, dates).join(per_date(newest), "business_date")
     store.replace(f"{layer}_deltas", current.checkpoint(), dates)
 
 
@@ -185,17 +195,22 @@ class TouchedDateRefresher:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lineage = self.store.read_raw_lineage()
         marked = lineage.where((F.col("line_source_file") == self.MARK) & (F.col("line_no") == batch_id))
-        if marked.limit(1).count() == 0:
-            rows = (
-                batch.select(*columns(RAW_EVENTS))
-                .withColumn("line_source_file", F.lit(self.MARK))
-                .withColumn("line_no", F.lit(batch_id).cast("int"))
-                .withColumn("line_id", F.lit(None).cast("bigint"))
-            )
-            self.store.append("raw", rows)
+        rows = batch.select(*columns(RAW_EVENTS))
+        if not marked.isEmpty():  # a replay adds what an earlier attempt left out
+            rows = rows.exceptAll(marked.select(*columns(RAW_EVENTS))).checkpoint()
+        self.store.append(
+            "raw",
+            rows.withColumn("line_source_file", F.lit(self.MARK))
+            .withColumn("line_no", F.lit(batch_id).cast("int"))
+            .withColumn("line_id", F.lit(None).cast("bigint")),
+        )
         touched = _touched(batch)
         if not touched.is_empty:
-            refresh.refresh_window(self.store, self.store.read("raw"), touched, self.run_ts)
+            raw = self.store.read("raw")
+            result = refresh.refresh_window(self.store, raw, touched, self.run_ts, gate=False)
+            # Dates that hold only invalid events rightly leave every layer empty.
+            if not valid_events(raw.where(touched.contains())).isEmpty():
+                refresh.enforce_gate(result.gate, touched)
 
 
 class LineLoader:
