@@ -88,14 +88,14 @@ def top_customers(customer_days: DataFrame, measure: str = "paid_amount", k: int
     return ranked.select("business_date", F.col("rank").cast("int"), "customer_id", measure)
 
 
-def customer_shares(customer_days: DataFrame, day_rows: DataFrame, min_share: str = "0.05") -> DataFrame:
+def customer_shares(customer_days: DataFrame, day_rows: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Customers making up at least ``min_share`` of a day's (positive) order amount."""
     days = day_rows.where(F.col("total_amount") > 0).select("business_date", F.col("total_amount").alias("day_amount"))
     joined = customer_days.select("business_date", "customer_id", F.col("total_amount").alias("customer_amount")).join(
         per_date(days), "business_date"
     )
     share = F.col("customer_amount").cast("double") / F.col("day_amount").cast("double")
-    return joined.where(F.col("customer_amount") >= F.col("day_amount") * F.lit(Decimal(min_share))).select(
+    return joined.where(F.col("customer_amount") >= F.col("day_amount") * F.lit(Decimal(str(min_share)))).select(
         "business_date", "customer_id", "customer_amount", "day_amount", share.alias("share")
     )
 
