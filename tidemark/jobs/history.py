@@ -51,3 +51,8 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivering file: rows, distinct events, exact re-deliveries and events that survive deduplication."""
     return lifecycle.source_file_lineage(order_events(spark, tables_dir))
+
+
+def order_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order state with its validity period, returned states included."""
+    return lifecycle.state_history(order_events(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import nowcast, rollups, sketches, trends, versions
+from tidemark.operators import nowcast, periods, rollups, sketches, trends, versions
 from tidemark.sources.tables import order_events
 
 
@@ -76,3 +76,15 @@ def approx_daily_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers sending at least 1% of all distinct events, with their event counts."""
     return sketches.heavy_senders(order_events(spark, tables_dir), "customer_id", 0.01)
+
+
+def calendar_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals by final status per calendar week and month, with customers counted once per period."""
+    customer_days, _ = _totals(spark, tables_dir)
+    return periods.period_totals(customer_days)
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of first order, how many customers came back in each later week."""
+    customer_days, _ = _totals(spark, tables_dir)
+    return periods.cohort_retention(customer_days)

@@ -14,7 +14,7 @@ from tidemark.functions.events import arrival_order, is_allowed_status, oldest_f
 from tidemark.functions.window import DateWindow, timestamp_literal
 from tidemark.operators.dimensions import per_date
 from tidemark.operators.versions import dedup_events, latest_order_state, valid_events
-from tidemark.schemas import STATE_KEY
+from tidemark.schemas import EVENTS, STATE_KEY, columns
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -231,3 +231,21 @@ __all__ = [
     "status_transition_counts",
     "status_variants_report",
 ]
+
+
+def state_history(events: DataFrame) -> DataFrame:
+    """Every status and amount an order state went through, with when each was valid.
+
+    Neighbouring events with equal status and amount are one version; a status that
+    returns starts a new one. One order state's events are sorted in one task.
+    """
+    order = Window.partitionBy(*STATE_KEY).orderBy(*oldest_first())
+    before = F.lag(F.struct("status", "amount")).over(order)
+    changed = (~before.eqNullSafe(F.struct("status", "amount"))).cast("int")
+    versions = distinct_events(valid_events(events).select(*columns(EVENTS))).withColumn("changed", changed)
+    numbered = versions.withColumn("version", F.sum("changed").over(order).cast("int"))
+    spans = numbered.groupBy(*STATE_KEY, "version", "status", "amount").agg(
+        F.min("ingested_at").alias("valid_from"), F.count(F.lit(1)).alias("events")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy(*STATE_KEY).orderBy("version"))
+    return spans.select(*STATE_KEY, "version", "status", "amount", "valid_from", following.alias("valid_to"), "events")
