@@ -36,7 +36,6 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-_BLANK_EDGE = regex.compile(rf"[{_SPACE}]|.*[{_SPACE}]\Z|\Z", regex.DOTALL)
 _NEVER = np.iinfo(np.int64).max
 _BORDER = "\u0100"  # between words, where letters stand for bytes
 
@@ -61,6 +60,11 @@ def token_bytes(described: dict) -> list[bytes]:
     return found
 
 
+def _blank_edge(piece: str) -> bool:
+    """Whether white space around a piece would reach over the space it was cut at."""
+    return not piece or piece[0].isspace() or piece[-1].isspace()
+
+
 class Codec:
     """Encodes and decodes with one vocabulary, given as the text of its JSON file."""
 
@@ -224,18 +228,15 @@ class Codec:
             self._pieces.clear()
             self._words.clear()
         cut = [(text or "").split(" ") for text in texts]
-        split: dict[str, list[str | int]] = {}
-        for pieces in cut:
-            for piece in pieces[1:]:
-                if piece not in self._pieces and piece not in split:
-                    split[piece] = [] if _BLANK_EDGE.match(piece) else self._split(" " + piece)
+        new = set().union(*(pieces[1:] for pieces in cut)) - self._pieces.keys()
+        split = {piece: [] if _blank_edge(piece) else self._split(" " + piece) for piece in new}
         firsts = [self._split(pieces[0]) for pieces in cut]
         self._learn(word for words in [*split.values(), *firsts] for word in words if isinstance(word, str))
         self._pieces.update((piece, self._joined_ids(words) if words else None) for piece, words in split.items())
         found = []
         for text, pieces, first in zip(texts, cut, firsts):
-            ids = [self._pieces[piece] for piece in pieces[1:]]
-            if None in ids or ids and _BLANK_EDGE.match(pieces[0]):
+            ids = list(map(self._pieces.__getitem__, pieces[1:]))
+            if None in ids or ids and _blank_edge(pieces[0]):
                 words = self._split(text or "")
                 self._learn(word for word in words if isinstance(word, str))
                 found.append(self._joined_ids(words))
@@ -273,14 +274,18 @@ def id_lists(encoded: list[bytes]) -> pa.ListArray:
 
 
 def encoder(spark: SparkSession, vocabulary_path: str) -> Callable[[str | Column], Column]:
-    """A column function from texts to arrays of ids. The vocabulary file is read here and sent to the tasks."""
+    """A column function from texts to arrays of ids. The vocabulary file is read here and sent to the tasks.
+
+    It is declared non-deterministic, though it is not: Spark would else encode a text
+    again for each use of its ids.
+    """
     shared = _shared(spark, vocabulary_path)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         return id_lists(codec(shared.value).encode(texts.to_pylist()))
 
-    return encode
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, vocabulary_path: str) -> Callable[[str | Column], Column]:
