@@ -40,6 +40,13 @@ _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
+def _stem(piece: str) -> tuple[str, str]:
+    """A word and the mark after it, which are encoded apart: such tokenizers never join letters and marks."""
+    if piece[-1] in ".,;:!?" and piece[-2:-1].isalpha():
+        return piece[:-1], piece[-1]
+    return piece, ""
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer for which white space only separates words.
 
@@ -61,12 +68,15 @@ class PieceEncoder:
         if len(self._pieces) > CACHED_PIECES:
             self._pieces.clear()
         cut = [self._cut(text or "") for text in texts]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self._pieces})
+        unseen = {piece: _stem(piece) for piece in set().union(*cut) - self._pieces.keys()}
+        new = list({part for pair in unseen.values() for part in pair if part} - self._pieces.keys())
         if new:
             encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoded.ids, self.kind)
             ends = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(new) + 1))
             self._pieces.update((piece, ids[ends[k] : ends[k + 1]].tobytes()) for k, piece in enumerate(new))
+        known = self._pieces
+        known.update((piece, known[word] + known[mark] if mark else known[word]) for piece, (word, mark) in unseen.items())
         end = self.kind(end_id).tobytes()
         return [b"".join(map(self._pieces.__getitem__, pieces)) + end for pieces in cut]
 
@@ -191,5 +201,6 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
                     columns = [index["id"].slice(at, 1000).combine_chunks(), pa.array(starts[some] + first), pa.array(sizes[some]), pa.array(found, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n_ids", "ids"])
 
-    spread = files.select("part", "start", "n_ids").repartition("part")
+    # A stated number of partitions, which Spark does not join into fewer: a file for each task.
+    spread = files.select("part", "start", "n_ids").repartition(max(1, files.count()), "part")
     return spread.mapInArrow(read, "id bigint, start bigint, n_ids bigint, ids binary")
