@@ -28,8 +28,11 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(spark):
     texts, library = made_up_texts(), Tokenizer.from_file(path("byte_bpe_50k.json"))
     encode, decode = bpe.encoder(spark, path("byte_bpe_50k.json")), bpe.decoder(spark, path("byte_bpe_50k.json"))
     found = documents(spark, texts).select("doc_id", encode("text").alias("ids")).select("*", decode("ids").alias("back"))
+    both = bpe.round_trip(spark, path("byte_bpe_50k.json"))
+    at_once = {row["doc_id"]: row["found"] for row in documents(spark, texts).select("doc_id", both("text").alias("found")).collect()}
     for row in found.collect():
         text = texts[row["doc_id"]] or ""
+        assert at_once[row["doc_id"]].asDict() == {"ids": row["ids"], "text": row["back"]}
         assert row["ids"] == library.encode(text, add_special_tokens=False).ids
         assert row["back"] == text
 
@@ -44,6 +47,16 @@ def test_words_that_fail_the_pair_check_are_merged_like_all_others():
     assert codec.decode([None, 10**9, -1, *encoded[0]]) == words[0]
 
 
+def test_words_and_the_marks_after_them_get_the_ids_of_the_library():
+    with open(path("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.PieceEncoder(file.read())
+    text = "Word WORD, word.,## Can't it's' ÉTÉ! Straße;&&& ΣΑΣ. İ. a1. 12. x<|endoftext|>. y<|endoftext|> \u0958. --- e\u0301. e\u0301 Ab-Cd/ (ok)"
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    expected = [library.encode(part, add_special_tokens=False).ids for part in [text, *text.split()]]
+    found = encoder.encode([text, *text.split()], 2)
+    assert [np.frombuffer(ids, encoder.kind).tolist() for ids in found] == [[*ids, 2] for ids in expected]
+
+
 @pytest.mark.parametrize("file_rows", [50, 10_000])
 def test_token_files_read_back_what_the_library_encodes(spark, file_rows):
     texts, library = made_up_texts(), Tokenizer.from_file(path("word_bpe_49k.json"))

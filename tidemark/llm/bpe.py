@@ -228,7 +228,7 @@ class Codec:
             self._pieces.clear()
             self._words.clear()
         cut = [(text or "").split(" ") for text in texts]
-        new = set().union(*(pieces[1:] for pieces in cut)) - self._pieces.keys()
+        new = set().union(*(pieces[1:] for pieces in cut)).difference(self._pieces)
         split = {piece: [] if _blank_edge(piece) else self._split(" " + piece) for piece in new}
         firsts = [self._split(pieces[0]) for pieces in cut]
         self._learn(word for words in [*split.values(), *firsts] for word in words if isinstance(word, str))
@@ -300,6 +300,23 @@ def decoder(spark: SparkSession, vocabulary_path: str) -> Callable[[str | Column
     return decode
 
 
+def round_trip(spark: SparkSession, vocabulary_path: str) -> Callable[[str | Column], Column]:
+    """A column function from texts to structs of their ``ids`` and the ``text`` decoded from these.
+
+    One Python process does both, so ids do not travel to a second one.
+    """
+    shared = _shared(spark, vocabulary_path)
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        own = codec(shared.value)
+        encoded = own.encode(texts.to_pylist())
+        back = pa.array((own.decode(np.frombuffer(ids, np.int32).tolist()) for ids in encoded), pa.string())
+        return pa.StructArray.from_arrays([id_lists(encoded), back], names=["ids", "text"])
+
+    return encode_and_decode.asNondeterministic()
+
+
 def _shared(spark: SparkSession, path: str):
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())

@@ -96,14 +96,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    path = tokenizer("byte_bpe_50k.json")
-    encode, decode = bpe.encoder(spark, path), bpe.decoder(spark, path)
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    both = bpe.round_trip(spark, tokenizer("byte_bpe_50k.json"))
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", both("text").alias("found"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,8 +17,10 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -33,33 +35,49 @@ from tidemark.llm.batches import parts as in_parts
 SEQUENCE_LENGTH = 2048
 FILE_ROWS = 16_000
 BATCH_SEQUENCES = 1024
-CACHED_PIECES = 500_000
+CACHED_PIECES = 800_000
 
+# Marks that may end a word. None of them belongs to a special token or a contraction.
+_MARKS = ".,;:!?#$%&*()[]{}\"-/"
 # Python also splits at these four, which tokenizers take as characters.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
 def _stem(piece: str) -> tuple[str, str]:
-    """A word and the mark after it, which are encoded apart: such tokenizers never join letters and marks."""
-    if piece[-1] in ".,;:!?" and piece[-2:-1].isalpha():
-        return piece[:-1], piece[-1]
-    return piece, ""
+    """A word and the marks after it, which are encoded apart: such tokenizers never join letters and marks.
+
+    A few letters turn into one with a combining mark when made small (a dotted capital
+    I) or normalised (only from U+0900 on); their words stay whole.
+    """
+    word = piece.rstrip(_MARKS)
+    last = word[-1:]
+    return (word, piece[len(word) :]) if last < "\u0900" and last.lower().isalpha() else (piece, "")
 
 
 class PieceEncoder:
     """Encodes texts with a tokenizer for which white space only separates words.
 
     The library encodes each run of other characters once; its ids are then looked up.
+    Words of plain letters go straight to its model if all that the tokenizer does to
+    letters before is to make them small.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self._small_letters = self._only_makes_small(ascii_letters)
         self._pieces: dict[str, bytes] = {}
 
+    def _only_makes_small(self, letters: str) -> bool:
+        before, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if before is None or cut is None or before.normalize_str(letters) != letters.lower():
+            return False
+        return [word for word, _ in cut.pre_tokenize_str(letters.lower())] == [letters.lower()]
+
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and ``end_id``, as numbers of the encoder's ``kind``."""
         return [ids for part in in_parts(texts) for ids in self._encode(part, end_id)]
@@ -68,18 +86,27 @@ class PieceEncoder:
         if len(self._pieces) > CACHED_PIECES:
             self._pieces.clear()
         cut = [self._cut(text or "") for text in texts]
-        unseen = {piece: _stem(piece) for piece in set().union(*cut) - self._pieces.keys()}
-        new = list({part for pair in unseen.values() for part in pair if part} - self._pieces.keys())
-        if new:
-            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, self.kind)
-            ends = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(new) + 1))
-            self._pieces.update((piece, ids[ends[k] : ends[k + 1]].tobytes()) for k, piece in enumerate(new))
-        known = self._pieces
-        known.update((piece, known[word] + known[mark] if mark else known[word]) for piece, (word, mark) in unseen.items())
+        self._learn(set().union(*cut).difference(self._pieces))
         end = self.kind(end_id).tobytes()
         return [b"".join(map(self._pieces.__getitem__, pieces)) + end for pieces in cut]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Adds the ids of new pieces to the cache."""
+        known, tokenize, code = self._pieces, self.model.tokenize, np.dtype(self.kind).char
+        stems = {piece: _stem(piece) for piece in pieces}
+        others = []
+        for part in {part for stem in stems.values() for part in stem if part and part not in known}:
+            if self._small_letters and part.isascii() and part.isalpha():
+                known[part] = array(code, [token.id for token in tokenize(part.lower())]).tobytes()
+            else:
+                others.append(part)
+        if others:
+            encoded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, self.kind).tobytes()
+            ends = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(others) + 1)) * np.dtype(self.kind).itemsize
+            known.update(zip(others, map(ids.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist()))))
+        known.update((piece, known[word] + known[marks]) for piece, (word, marks) in stems.items() if marks)
+
     @staticmethod
     def _cut(text: str) -> list[str]:
         if any(separator in text for separator in _SEPARATORS):
