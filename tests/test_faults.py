@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 from decimal import Decimal
 
 import pytest
@@ -13,8 +14,9 @@ from tests.helpers import DAY, event, events, ts
 from tidemark.functions.text import parse_id, strip_spaces
 from tidemark.functions.window import DateWindow, parse_iso_date
 from tidemark.jobs.checks import validated
+from tidemark.operators.lifecycle import arrival_order_conflicts
 from tidemark.operators.nowcast import nowcast_event_counts
-from tidemark.operators.trends import customer_shares, volume_anomalies
+from tidemark.operators.trends import customer_shares, volume_anomalies, weekday_forecast
 from tidemark.plans import refresh
 from tidemark.plans.store import LayerStore, MetricsLost
 from tidemark.schemas import CUSTOMER_DAILY, EVENTS, columns
@@ -124,6 +126,23 @@ def test_nowcast_uses_the_share_of_the_last_known_delay(spark):
     assert found[DAY + dt.timedelta(days=20)]["estimated_final_events"] == pytest.approx(3.0)
 
 
+def test_forecast_is_the_mean_of_the_same_weekday(spark):
+    measures = [f"{status}_{what}" for status in ("pending", "paid", "canceled") for what in ("orders", "amount")]
+    rows = [(DAY + dt.timedelta(days=k), *[10 * (k // 7) + k % 7] * len(measures)) for k in range(28)]
+    days = spark.createDataFrame(rows, "business_date date, " + ", ".join(f"{name} int" for name in measures))
+    found = {row["horizon"]: (row["basis_days"], row["forecast_paid_orders"]) for row in weekday_forecast(days).collect()}
+    assert found == {ahead: (4, 14.0 + ahead) for ahead in range(1, 8)}
+
+
+def test_arrival_conflicts_equal_a_count_of_all_pairs(spark):
+    arrivals = [0, 3, 3, 1, 5, 2, 2, 0, 4, 4, 1]
+    rows = [event(k, 1, "paid", "5", arrived=ts(late)) for k, late in enumerate(arrivals)]
+    pairs = list(combinations(arrivals, 2))
+    found = arrival_order_conflicts(events(spark, [*rows, rows[3], event(50, 2, "paid", "5")])).collect()
+    expected = (sum(a > b for a, b in pairs), sum(a == b for a, b in pairs))
+    assert [(row["order_id"], row["id_inversions"], row["arrival_ties"]) for row in found] == [(1, *expected)]
+
+
 def test_a_streamed_batch_of_invalid_events_passes(spark, store):
     batch = events(spark, [event(1, 1, "odd", "5"), event(2, 2, None, None)])
     TouchedDateRefresher(store, OLD)(batch, 0)

@@ -8,9 +8,10 @@ import re
 from tests.conftest import tables_dir
 from tidemark.functions.window import DateWindow
 from tidemark.jobs import layers, trends
+from tidemark.plans import replay
 from tidemark.plans.store import LayerStore
 from tidemark.session import new_work_folder
-from tidemark.sources.tables import refined_events
+from tidemark.sources.tables import order_events, refined_events, refresh_runs
 
 
 def plan(df, capsys) -> str:
@@ -59,7 +60,8 @@ def test_no_python_in_the_layer_builds(spark, capsys):
 
 
 def test_per_date_tables_are_broadcast_and_events_keep_their_spread(spark, capsys):
-    text = plan(layers.replay_refresh_runs(spark, tables_dir("sf0.001")), capsys)
+    where = tables_dir("sf0.001")
+    text = plan(replay.replay_refresh_runs(refresh_runs(spark, where), order_events(spark, where)), capsys)
     exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", text)
     assert any("order_id" in e and "status" in e and "business_date" in e for e in exchanges)
     assert "BroadcastHashJoin" in text

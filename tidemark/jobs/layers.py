@@ -108,9 +108,8 @@ def rolling_daily_refreshes(
     """Daily refreshes for each reference date in the range, in order; returns the final refined table."""
     store = new_store(spark, "rolling")
     store.overwrite("refined", refined_events(spark, tables_dir))
-    replay.rolling_refreshes(
-        store, order_events(spark, tables_dir), as_date(first_reference), as_date(last_reference), lookback_days, run_ts
-    )
+    first, last = as_date(first_reference), as_date(last_reference)
+    replay.rolling_refreshes(store, order_events(spark, tables_dir), first, last, lookback_days, run_ts, one_pass=False)
     return store.read("refined")
 
 
@@ -127,8 +126,13 @@ def resolve_run_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_refresh_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The refined layer left by every refresh request in order, each seeing the log as it stood."""
-    return replay.replay_refresh_runs(refresh_runs(spark, tables_dir), order_events(spark, tables_dir))
+    """The refined layer left by every refresh request in order, each seeing the log as it stood.
+
+    Requests are applied one at a time; those that cannot run are skipped and reported.
+    """
+    store = new_store(spark, "replay")
+    final, _ = replay.replay_in_order(store, refresh_runs(spark, tables_dir), order_events(spark, tables_dir))
+    return final
 
 
 def events_missed_by_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:

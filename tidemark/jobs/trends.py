@@ -15,10 +15,14 @@ def _totals(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return customer_days, rollups.day_totals(customer_days)
 
 
+def _day_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day rows written once and read back, for jobs that use the series more than once."""
+    return _totals(spark, tables_dir)[1].checkpoint()
+
+
 def daily_summary_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day order counts and amounts over every calendar day, with seven-day moving averages."""
-    _, days = _totals(spark, tables_dir)
-    return trends.moving_average(days, 7)
+    return trends.moving_average(_day_series(spark, tables_dir), 7)
 
 
 def top_customers_by_paid_amount(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -41,8 +45,7 @@ def daily_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose order count is more than three standard deviations from the previous 28 days."""
-    _, days = _totals(spark, tables_dir)
-    return trends.volume_anomalies(days, 28, 3.0)
+    return trends.volume_anomalies(_day_series(spark, tables_dir), 28, 3.0)
 
 
 def customer_rolling_7day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,8 +56,7 @@ def customer_rolling_7day_totals(spark: SparkSession, tables_dir: str) -> DataFr
 
 def daily_amount_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """The next ``horizon`` days' counts and amounts by status: the same weekday's mean over four weeks."""
-    _, days = _totals(spark, tables_dir)
-    return trends.weekday_forecast(days, horizon)
+    return trends.weekday_forecast(_day_series(spark, tables_dir), horizon)
 
 
 def late_volume_nowcast(spark: SparkSession, tables_dir: str, mature_after_days: int = 14) -> DataFrame:

@@ -100,31 +100,13 @@ def arrival_order_conflicts(events: DataFrame) -> DataFrame:
     """Order states whose ids disagree with arrival order, or with two events at one instant.
 
     Ties are counted from per-instant group sizes (k events at one instant make
-    k(k-1)/2 pairs), a partial-aggregated group-by. Inversions need every event of a
-    state, so only states with two or more instants gather their distinct
-    (arrival, id) pairs into one array, counted in the JVM with higher-order
-    functions; one order state's deliveries are few, and no pair becomes a row.
+    k(k-1)/2 pairs), a partial-aggregated group-by. Inversions are counted by sorting,
+    without comparing pairs (``_id_inversions``).
     """
     distinct = events.select("event_id", *STATE_KEY, "ingested_at").dropDuplicates(["event_id"])
     per_instant = distinct.groupBy(*STATE_KEY, "ingested_at").agg(F.count(F.lit(1)).alias("k"))
-    ties = per_instant.groupBy(*STATE_KEY).agg(
-        F.sum(F.col("k") * (F.col("k") - 1) / 2).cast("int").alias("arrival_ties"),
-        F.count(F.lit(1)).alias("instants"),
-    )
-    candidates = ties.where(F.col("instants") > 1).select(*STATE_KEY)
-    gathered = (
-        distinct.join(candidates, list(STATE_KEY), "left_semi")
-        .groupBy(*STATE_KEY)
-        .agg(F.collect_list(F.struct("ingested_at", "event_id")).alias("events"))
-    )
-    earlier_higher = F.transform(
-        "events",
-        lambda e: F.size(
-            F.filter("events", lambda o: (o["event_id"] > e["event_id"]) & (o["ingested_at"] < e["ingested_at"]))
-        ),
-    )
-    inversions = gathered.select(*STATE_KEY, F.aggregate(earlier_higher, F.lit(0), lambda acc, n: acc + n).alias("id_inversions"))
-    joined = ties.join(inversions, list(STATE_KEY), "left")
+    ties = per_instant.groupBy(*STATE_KEY).agg(F.sum(F.col("k") * (F.col("k") - 1) / 2).cast("int").alias("arrival_ties"))
+    joined = ties.join(_id_inversions(distinct), list(STATE_KEY), "left")
     return joined.select(
         *STATE_KEY,
         F.coalesce("id_inversions", F.lit(0)).cast("int").alias("id_inversions"),
@@ -132,6 +114,28 @@ def arrival_order_conflicts(events: DataFrame) -> DataFrame:
     ).where((F.col("id_inversions") > 0) | (F.col("arrival_ties") > 0))
 
 
+def _id_inversions(distinct: DataFrame) -> DataFrame:
+    """Per order state with any, the pairs in which the higher id has the strictly earlier arrival.
+
+    Only states where an id falls from one arrival to the next have such pairs. Their
+    events are numbered by id. Two numbers first differ at one binary digit, below equal
+    leading digits, so each pair is counted once: at that digit, among the events with
+    those leading digits, as a 0 that arrives after a 1. A state of n events gives
+    n log n rows.
+    """
+    state = Window.partitionBy(*STATE_KEY)
+    falls = F.col("event_id") < F.lag("event_id").over(state.orderBy("ingested_at", "event_id"))
+    numbered = distinct.withColumns({"falls": falls, "number": F.row_number().over(state.orderBy("event_id")) - 1})
+    suspects = numbered.withColumns({"any": F.max("falls").over(state), "last": F.max("number").over(state)}).where("any")
+    digits = suspects.select(
+        *STATE_KEY, "ingested_at", "number", F.explode(F.sequence(F.lit(0), F.length(F.bin("last")) - 1)).alias("digit")
+    ).selectExpr(*STATE_KEY, "ingested_at", "digit", "shiftright(number, digit + 1) AS leading", "shiftright(number, digit) & 1 AS bit")
+    # at one instant zeros come first, so that ties are not counted
+    so_far = Window.partitionBy(*STATE_KEY, "digit", "leading").orderBy("ingested_at", "bit")
+    ones = F.sum("bit").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return digits.withColumn("ones", ones).where("bit = 0").groupBy(*STATE_KEY).agg(F.sum("ones").alias("id_inversions"))
+
+
 def orders_split_across_keys(events: DataFrame) -> DataFrame:
     """Orders delivered under more than one business date or customer."""
     dates = events.select("order_id", "business_date").distinct().groupBy("order_id").agg(
@@ -165,10 +169,8 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
 
 def source_file_lineage(events: DataFrame) -> DataFrame:
     """Per delivering file: rows, distinct events, exact re-deliveries and survivors of deduplication."""
-    # copies of an event are identical rows, so grouping by every column collapses them
-    # with a hash aggregate (string keys hash; string values would force a sort)
-    per_event = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies_seen"))
-    survivors = dedup_events(per_event).groupBy("source_file").agg(F.count(F.lit(1)).alias("surviving"))
+    per_event = events.groupBy("source_file", "event_id").agg(F.count(F.lit(1)).alias("copies_seen"))
+    survivors = dedup_events(events).groupBy("source_file").agg(F.count(F.lit(1)).alias("surviving"))
     per_file = per_event.groupBy("source_file").agg(
         F.sum("copies_seen").alias("rows"), F.count(F.lit(1)).alias("distinct_events")
     )
@@ -209,11 +211,11 @@ def point_in_time_states(events: DataFrame, window: DateWindow, known_at) -> Dat
 
 def missed_events(events: DataFrame, last_covering: DataFrame) -> DataFrame:
     """Valid events that arrived after the last refresh covering their date (or with none)."""
-    valid = valid_events(events).select("event_id", "business_date", "ingested_at").dropDuplicates(["event_id"])
+    valid = valid_events(events).select("event_id", "business_date", "ingested_at")
     joined = valid.join(per_date(last_covering), "business_date", "left")
-    return joined.where(
-        F.col("last_covering_run_at").isNull() | (F.col("ingested_at") > F.col("last_covering_run_at"))
-    ).select("event_id", "business_date", "ingested_at", "last_covering_run_at")
+    missed = joined.where(F.col("last_covering_run_at").isNull() | (F.col("ingested_at") > F.col("last_covering_run_at")))
+    # only missed events are shuffled to drop their copies
+    return missed.select("event_id", "business_date", "ingested_at", "last_covering_run_at").dropDuplicates(["event_id"])
 
 
 __all__ = [

@@ -14,16 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.operators.lifecycle import distinct_events
 
 
-def delay_profile(events: DataFrame, as_of, mature_after_days: int) -> DataFrame:
-    """(delay_days, arrived_share): share of a mature date's events arrived within that many days."""
-    delay = F.datediff(F.to_date("ingested_at"), F.col("business_date"))
-    mature = events.where(F.datediff(F.to_date(as_of), F.col("business_date")) > mature_after_days)
-    per_delay = mature.select(F.greatest(delay, F.lit(0)).alias("delay_days")).groupBy("delay_days").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    capped = per_delay.select(F.least("delay_days", F.lit(mature_after_days)).alias("delay_days"), "n").groupBy(
-        "delay_days"
-    ).agg(F.sum("n").alias("n"))
+def delay_profile(mature: DataFrame, mature_after_days: int) -> DataFrame:
+    """(delay_days, arrived_share): share of the mature dates' events arrived within that many days."""
+    capped = mature.groupBy(F.least("delay_days", F.lit(mature_after_days)).alias("delay_days")).agg(F.sum("n").alias("n"))
     # at most mature_after_days + 1 rows on both sides; days without an arrival keep the share before them
     days = capped.agg(F.sum("n").alias("all")).select("all", F.explode(F.sequence(F.lit(0), F.lit(mature_after_days))).alias("day"))
     arrived = days.join(capped, F.col("delay_days") <= F.col("day"), "left").groupBy("day", "all").agg(F.sum("n").alias("n"))
@@ -31,15 +24,23 @@ def delay_profile(events: DataFrame, as_of, mature_after_days: int) -> DataFrame
 
 
 def nowcast_event_counts(events: DataFrame, mature_after_days: int = 14) -> DataFrame:
-    """Per recent business date: events so far, expected share arrived and the estimated final count."""
+    """Per recent business date: events so far, expected share arrived and the estimated final count.
+
+    The log is read once, for the counts per business date and day of arrival that are
+    written and read back for everything else.
+    """
     distinct = distinct_events(events.select("event_id", "business_date", "ingested_at"))
-    as_of = distinct.agg(F.max("ingested_at").alias("as_of"))
-    with_now = distinct.crossJoin(as_of)
-    profile = delay_profile(with_now, F.col("as_of"), mature_after_days)
-    recent = with_now.where(F.datediff(F.to_date("as_of"), F.col("business_date")) <= mature_after_days)
-    so_far = recent.groupBy("business_date", "as_of").agg(F.count(F.lit(1)).alias("events_so_far"))
-    aged = so_far.withColumn("age_days", F.datediff(F.to_date("as_of"), F.col("business_date")))
-    joined = aged.join(profile, aged["age_days"] == profile["delay_days"], "left")
+    arrivals = distinct.groupBy("business_date", F.to_date("ingested_at").alias("arrived_on")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    aged = arrivals.crossJoin(arrivals.agg(F.max("arrived_on").alias("as_of"))).select(
+        "business_date",
+        "n",
+        F.greatest(F.datediff("arrived_on", "business_date"), F.lit(0)).alias("delay_days"),
+        F.datediff("as_of", "business_date").alias("age_days"),
+    )
+    profile = delay_profile(aged.where(F.col("age_days") > mature_after_days), mature_after_days)
+    recent = aged.where(F.col("age_days") <= mature_after_days)
+    so_far = recent.groupBy("business_date", "age_days").agg(F.sum("n").alias("events_so_far"))
+    joined = so_far.join(profile, so_far["age_days"] == profile["delay_days"], "left")
     share = F.coalesce(F.col("arrived_share"), F.lit(1.0))
     return joined.select(
         "business_date",

@@ -86,26 +86,28 @@ def replay_in_order(
 
     Each run sees the raw log as it stood at its request and replaces its window.
     Returns the final refined rows with the run that last wrote each date, and the
-    ids of the skipped (invalid) runs.
+    ids of the skipped (invalid) runs. The store's ``replayed_runs`` table gets one row
+    for each request, skipped ones included.
     """
     run_ts = run_timestamp(run_ts)
     resolved = resolve_run_windows(runs).join(runs.select("run_id", "requested_at"), "run_id")
     requests = resolved.orderBy("requested_at", "run_id").collect()
-    skipped: list[int] = []
+    reports: list[tuple[int, bool, int]] = []
     writer_of: dict[dt.date, int] = {}
     for run in requests:
         if not run["is_valid"]:
-            skipped.append(run["run_id"])
+            reports.append((run["run_id"], False, 0))
             continue
         window = DateWindow(run["start_date"], run["end_date"])
         known = events.where(F.col("ingested_at") <= timestamp_literal(run["requested_at"]))
-        store.replace("refined", refresh.refined_rows(known.where(window.contains()), run_ts), window)
-        for day in window.dates():
-            writer_of[day] = run["run_id"]
+        written = store.replace("refined", refresh.refined_rows(known.where(window.contains()), run_ts), window)
+        writer_of.update(dict.fromkeys(written.dates, run["run_id"]))
+        reports.append((run["run_id"], True, written.rows))
     spark = events.sparkSession
+    store.append("replayed_runs", spark.createDataFrame(reports, "run_id bigint, is_valid boolean, refined_rows bigint"))
     writers = spark.createDataFrame(sorted(writer_of.items()), "business_date date, run_id bigint")
-    final = store.read("refined").join(writers, "business_date").select(*columns(EVENTS), "run_id")
-    return final, skipped
+    final = store.read("refined").join(per_date(writers), "business_date").select(*columns(EVENTS), "run_id")
+    return final, [run_id for run_id, is_valid, _ in reports if not is_valid]
 
 
 def rolling_refreshes(

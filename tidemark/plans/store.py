@@ -41,6 +41,13 @@ RUN_REPORT = T.StructType(
     + [T.StructField(name, T.LongType(), True) for name in ("rows_read", "rows_selected", "rows_written")]
     + [T.StructField("processing_ts", T.TimestampNTZType(), True)]
 )
+REPLAYED_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("is_valid", T.BooleanType(), True),
+        T.StructField("refined_rows", T.LongType(), True),
+    ]
+)
 REJECTED_LINES = T.StructType(LANDED_LINES.fields + [T.StructField("reason", T.StringType(), True)])
 
 
@@ -67,6 +74,7 @@ LAYERS = {
         Layer("quarantine", QUARANTINE),
         Layer("rejected_lines", REJECTED_LINES, partitioned=False),
         Layer("run_reports", RUN_REPORT, partitioned=False),
+        Layer("replayed_runs", REPLAYED_RUNS, partitioned=False),
         Layer("refined_deltas", _with_batch(EVENTS)),
         Layer("latest_deltas", _with_batch(EVENTS)),
         Layer("customer_daily_deltas", _with_batch(CUSTOMER_DAILY)),

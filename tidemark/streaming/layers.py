@@ -94,10 +94,10 @@ class DeltaMerger:
 
     Each batch appends its own newest rows per event grain and per order state, then
     recomputes only the customer-days and days it touched and appends those. Readers
-    take the newest row per key (``read_layer``). Nothing is rewritten, so a batch
-    costs work in proportion to the batch and the customer-days it touches, however
-    large a date grows; a replayed batch appends rows identical to its first attempt,
-    which the newest-per-key read collapses.
+    take the newest row per key (``read_layer``). A batch scans the deltas of the dates
+    it touches but sorts and totals only the customer-days it touches; compaction now
+    and then keeps the deltas short. A replayed batch appends rows identical to its
+    first attempt, which the newest-per-key read collapses.
     """
 
     def __init__(
@@ -105,9 +105,9 @@ class DeltaMerger:
         store: LayerStore,
         layers: tuple[str, ...] = ALL_LAYERS,
         run_ts: dt.datetime | None = None,
-        compact_every: int | None = None,
+        compact_every: int | None = 20,
     ):
-        """``compact_every``: after every that many batches, collapse the touched dates' versions."""
+        """``compact_every``: after every that many batches, collapse the touched dates' versions (None: never)."""
         self.store = store
         self.layers = layers
         self.run_ts = run_ts
@@ -146,7 +146,7 @@ class DeltaMerger:
         if wants_totals:
             stamp = run_timestamp(self.run_ts)
             pairs = valid.select("business_date", "customer_id").distinct()
-            states = read_layer(self.store, "latest", touched).join(pairs, ["business_date", "customer_id"], "left_semi")
+            states = read_layer(self.store, "latest", touched, only=pairs)
             rows = stamped(customer_day_totals(states), stamp).select(*columns(CUSTOMER_DAILY), tag)
             self.store.append("customer_daily_deltas", rows)
             if "summary" in self.layers:
@@ -163,10 +163,15 @@ DELTA_KEYS = {
 }
 
 
-def read_layer(store: LayerStore, layer: str, dates=None) -> DataFrame:
-    """The current rows of a layer kept as deltas: the newest version of every key."""
+def read_layer(store: LayerStore, layer: str, dates=None, only: DataFrame | None = None) -> DataFrame:
+    """The current rows of a layer kept as deltas: the newest version of every key.
+
+    ``only`` limits them to the keys it names; its columns are all part of the layer's key.
+    """
     keys, version = DELTA_KEYS[layer]
     deltas = store.read(f"{layer}_deltas", dates)
+    if only is not None:
+        deltas = deltas.join(only, only.columns, "left_semi")
     order = [F.col(version).desc()] if version else None
     return keep_newest(deltas, keys, order).drop("batch_id")
 
