@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tests.llm.rows import documents, odd_texts, prose
 from tidemark.llm import decontamination
 
@@ -62,3 +64,18 @@ def test_cut_documents_hold_no_passage_and_others_are_untouched(spark):
             assert left[k] == text
     assert all(plain_find(text, items)[1] == 0 for text in left.values())
     assert decontamination.cut_passages(docs, benchmark.limit(0)).count() == len(texts)
+
+
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 100])
+def test_items_in_different_blocks_are_cut_as_in_one(spark, block_bytes):
+    # Made-up questions that begin alike, and one passage that only closes up when another is cut out of it.
+    template, outer = prose(40, 12), prose(41, 20).split()
+    questions = [f"{template} {prose(50 + k, 8)}" for k in range(12)]
+    items = [*enumerate(questions), (90, " ".join(outer))]
+    texts = [f"{prose(70 + k, 6)} {question} {prose(90 + k, 6)}" for k, question in enumerate(questions)]
+    texts += [" ".join(["before", *outer[:5], question, *outer[5:10], "after"]) for question in questions]
+    cut = decontamination.cut_passages(documents(spark, texts), spark.createDataFrame(items, ITEMS), block_bytes=block_bytes)
+    left = {row["doc_id"]: plain_words(row["text"]) for row in cut.collect()}
+    for k in range(12):
+        assert left[k] == plain_words(f"{prose(70 + k, 6)} {prose(90 + k, 6)}")
+        assert left[12 + k] == ["before", "after"]

@@ -14,13 +14,19 @@ found. Items may repeat; those with a null id count as found words but are never
 
 from __future__ import annotations
 
+import os
+import pickle
 import re
-from collections.abc import Iterator
+import tempfile
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
@@ -84,13 +90,18 @@ class Windows:
                     starts.append(int(at[k]))
                     ends.append(int(at[k]) + size)
                     found.update(owners[low[k] : high[k]][same].tolist())
-        spans: list[tuple[int, int]] = []
-        for start, end in sorted(zip(starts, ends)):
-            if spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
-            else:
-                spans.append((start, end))
-        return spans, found
+        return joined(zip(starts, ends)), found
+
+
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, those that overlap or touch made one."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start <= found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    return found
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, length: int, block_bytes: int) -> Iterator[Windows]:
@@ -103,6 +114,44 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, length: int, blo
         yield Windows([tuple(row) for row in part.distinct().collect()], length)
 
 
+@lru_cache(maxsize=1)
+def _outbox() -> tempfile.TemporaryDirectory:
+    """A folder for files that executors fetch from this process; it goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tidemark-windows-")
+
+
+def _sent(spark: SparkSession, blocks: Iterable[Windows]) -> list[str]:
+    """Sends each block to the executors as a file and returns the files' names."""
+    names = []
+    for windows in blocks:
+        names.append(f"windows-{uuid.uuid4().hex}")
+        path = os.path.join(_outbox().name, names[-1])
+        with open(path, "wb") as file:
+            pickle.dump(windows, file, pickle.HIGHEST_PROTOCOL)
+        spark.sparkContext.addFile(path)
+    return names
+
+
+@lru_cache(maxsize=1)
+def _received(name: str) -> Windows:
+    """A block that was sent; a worker keeps the last one it read."""
+    with open(SparkFiles.get(name), "rb") as file:
+        return pickle.load(file)
+
+
+def _search(texts: list[bytes | None], blocks: list[str]) -> tuple[list[list[tuple[int, int]]], list[set[str | None]]]:
+    """For each text the ranges of word numbers inside a window of any block, and the items found."""
+    spans: list[list[tuple[int, int]]] = [[] for _ in texts]
+    items: list[set[str | None]] = [set() for _ in texts]
+    for name in blocks:
+        windows = _received(name)
+        for k, text in enumerate(texts):
+            hit, found = windows.find(words(text))
+            spans[k] += hit
+            items[k].update(windows.items[number] for number in found)
+    return [joined(hit) for hit in spans], items
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -154,19 +203,30 @@ def find_passages(
     return found.select("id", "n_words", covered.alias("n_hit"), F.sort_array(F.array_distinct("items")).alias("items"))
 
 
-def without_passages(text: bytes | None, windows: Windows) -> bytes | None:
-    """The text with every word inside an occurring window cut out, looked at again until none is left."""
-    while text:
-        spans, _ = windows.find(words(text))
-        if not spans:
-            break
-        places = [match.span() for match in _WORD.finditer(text)]
-        pieces, last = [], 0
-        for start, end in spans:
-            pieces.append(text[last : places[start][0]])
-            last = places[end - 1][1]
-        text = b"".join([*pieces, text[last:]])
-    return text
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text without the words in these ranges and what stands between them."""
+    places = [match.span() for match in _WORD.finditer(text)]
+    pieces, last = [], 0
+    for start, end in spans:
+        pieces.append(text[last : places[start][0]])
+        last = places[end - 1][1]
+    return b"".join([*pieces, text[last:]])
+
+
+def without_passages(texts: list[bytes | None], blocks: list[str]) -> list[bytes | None]:
+    """The texts with every word inside an occurring window cut out.
+
+    All blocks are searched before anything is cut, so windows that overlap go together
+    whatever blocks they are in. Shortened texts are searched again until none is left.
+    """
+    texts, changed = list(texts), [k for k, text in enumerate(texts) if text]
+    while changed:
+        spans, _ = _search([texts[k] for k in changed], blocks)
+        hits = [(k, hit) for k, hit in zip(changed, spans) if hit]
+        for k, hit in hits:
+            texts[k] = _without(texts[k], hit)
+        changed = [k for k, _ in hits if texts[k]]
+    return texts
 
 
 def cut_passages(
@@ -183,18 +243,16 @@ def cut_passages(
     but the text keep their values.
     """
     place = docs.columns.index(text_col)
-    for windows in _blocks(benchmark, item_col, text_col, length, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(windows)
+    blocks = _sent(docs.sparkSession, _blocks(benchmark, item_col, text_col, length, block_bytes))
 
-        def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                before = batch.column(place).cast(pa.binary()).to_pylist()
-                after = [without_passages(text, shared.value) for text in before]
-                if before != after:
-                    texts = pa.array(after, pa.binary()).cast(batch.schema.field(place).type)
-                    batch = batch.set_column(place, batch.schema.field(place), texts)
-                    batch = batch.filter(pa.array([a == b or bool(words(b)) for a, b in zip(before, after)]))
-                yield batch
-
-        docs = docs.mapInArrow(cut, docs.schema)
-    return docs
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before = batch.column(place).cast(pa.binary()).to_pylist()
+            after = without_passages(before, blocks)
+            if before != after:
+                texts = pa.array(after, pa.binary()).cast(batch.schema.field(place).type)
+                batch = batch.set_column(place, batch.schema.field(place), texts)
+                batch = batch.filter(pa.array([a == b or bool(words(b)) for a, b in zip(before, after)]))
+            yield batch
+
+    return docs.mapInArrow(cut, docs.schema)
