@@ -79,3 +79,13 @@ def test_items_in_different_blocks_are_cut_as_in_one(spark, block_bytes):
     for k in range(12):
         assert left[k] == plain_words(f"{prose(70 + k, 6)} {prose(90 + k, 6)}")
         assert left[12 + k] == ["before", "after"]
+
+
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 100])
+def test_rows_without_an_id_of_their_own_keep_their_findings(spark, block_bytes):
+    items, texts = sample()
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in [*texts, texts[-1]]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame(items, ITEMS), block_bytes=block_bytes).collect()
+    wanted = [(doc_id, *plain_find(text, items)) for doc_id, text in rows]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, wanted))

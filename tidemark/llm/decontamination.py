@@ -5,8 +5,9 @@ Each benchmark item gives every window of ten consecutive words; an item of fewe
 gives one window of all of them. Documents are scanned against a hash set of the windows
 that every task holds; a hash that matches is verified word for word.
 
-The set is only sent out in blocks of bounded size. A benchmark that needs several blocks
-takes as many scans of the documents, whose findings are then merged.
+The set is sent out in blocks of bounded size, of which a task holds one at a time. Each
+batch of documents is searched for all blocks in turn, so a row keeps its own findings
+whatever its id is.
 
 A null or empty text has no words: as a document it holds nothing, as an item it is never
 found. Items may repeat; those with a null id count as found words but are never named.
@@ -37,7 +38,7 @@ _SPLITTER = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b in _WORD_BYTES else 0x
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-HITS = "id {id}, n_words bigint, spans array<struct<start:int,end:int>>, items array<string>"
+FINDINGS = "id {id}, n_words bigint, n_hit bigint, items array<string>"
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -161,46 +162,20 @@ def find_passages(
     length: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """For each document ``id``, ``n_words``, ``n_hit`` (words inside an occurring window) and ``items`` (sorted)."""
+    """For each row of ``docs`` its ``id``, ``n_words``, ``n_hit`` (words inside an occurring window) and ``items`` (sorted)."""
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    schema = HITS.format(id=read.schema["id"].dataType.simpleString())
-    scans = []
-    for windows in _blocks(benchmark, item_col, text_col, length, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(windows)
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            windows = shared.value
-            for batch in batches:
-                counts, spans, items = [], [], []
-                for text in batch.column(1):
-                    text_words = words(text.as_py())
-                    hit, found = windows.find(text_words)
-                    counts.append(len(text_words))
-                    spans.append([{"start": a, "end": b} for a, b in hit])
-                    items.append(sorted({windows.items[k] for k in found if windows.items[k] is not None}))
-                kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-                columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, kind), pa.array(items, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_words", "spans", "items"])
-
-        scans.append(read.mapInArrow(scan, schema))
-    found = scans[0]
-    if len(scans) > 1:
-        for scan in scans[1:]:
-            found = found.unionByName(scan)
-        found = found.groupBy("id", "n_words").agg(
-            F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")
-        )
-    start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
-    covered = F.aggregate(
-        F.sort_array("spans"),
-        start,
-        lambda done, span: F.struct(
-            (done["words"] + F.greatest(span["end"] - F.greatest(span["start"], done["end"]), F.lit(0))).alias("words"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        ),
-        lambda done: done["words"].cast("bigint"),
-    )
-    return found.select("id", "n_words", covered.alias("n_hit"), F.sort_array(F.array_distinct("items")).alias("items"))
+    blocks = _sent(docs.sparkSession, _blocks(benchmark, item_col, text_col, length, block_bytes))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            spans, items = _search(texts, blocks)
+            counts = pa.array([len(words(text)) for text in texts], pa.int64())
+            hits = pa.array([sum(end - start for start, end in hit) for hit in spans], pa.int64())
+            named = pa.array([sorted(found - {None}) for found in items], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts, hits, named], names=["id", "n_words", "n_hit", "items"])
+
+    return read.mapInArrow(scan, FINDINGS.format(id=read.schema["id"].dataType.simpleString()))
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
