@@ -57,3 +57,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found["a6"]["outcome"] == "validators_differ"
     assert {found[r]["outcome"] for r in ("b1", "c1", "c2")} == {"no_earlier_response"}
     assert warc.resolve_revisits(captures.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("hours", [1, 30])
+def test_answers_without_the_whole_page_are_passed_over(spark, hours):
+    rows = [capture("page", "http://a.org", 0, 200, 'ETag: "1"'), capture("revisit", "http://a.org", 2 * hours, 304, 'ETag: "1"')]
+    rows += [capture(f"answer {status}", "http://a.org", hours, status, 'ETag: "2"') for status in (206, 301, 404, 503, None)]
+    found = {row["record"]: (row["outcome"], row["page_record"]) for row in warc.resolve_revisits(spark.createDataFrame(rows, LAYOUT)).collect()}
+    assert found.pop("page") == ("full", "page")
+    assert found.pop("revisit") == ("resolved", "page")
+    assert len(found) == 5 and all(result == ("other_status", record) for record, result in found.items())

@@ -7,7 +7,8 @@ response; then the headers a cache may update are taken from the revisit, the ot
 the response, and the revisit gets the response's record to read the page from.
 
 Captures of a URL are ordered by time, full responses first at equal times, then by
-record id. A revisit without an earlier response, a URL or a time stays unresolved, and
+record id. Only complete responses hold a page: errors, redirects, partial answers and
+captures without a status are passed over. A revisit without an earlier response, a URL or a time stays unresolved, and
 so does one whose validators disagree; ``outcome`` tells why. Null headers are none.
 Repeated rows are resolved one by one. Only the named columns are read.
 """
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+# Answers that hold the whole page.
+FULL_STATUS = (200,)
 # Header fields that a 304 answer may not replace in a stored response.
 FIXED_HEADERS = (
     "connection",
@@ -78,7 +81,9 @@ def resolve_revisits(
 ) -> DataFrame:
     """Every capture with ``page_record``, the record that holds its page, merged ``headers`` and ``outcome``.
 
-    ``outcome`` is ``full``, ``resolved``, ``no_earlier_response`` or ``validators_differ``.
+    ``outcome`` is ``full``, ``resolved``, ``no_earlier_response``, ``validators_differ`` or,
+    for an answer that is neither a full response nor a revisit, ``other_status``; such a
+    capture keeps its own record.
     A URL's captures are looked at day by day, and only the last response of each day is
     carried on to the next, so that a URL captured very often is many small groups.
     """
@@ -86,7 +91,8 @@ def resolve_revisits(
         F.col(record).alias("record"),
         canonical_url(F.col(url)).alias("page_url"),
         F.col(time).alias("time"),
-        (F.coalesce(F.col(status), F.lit(0)) != 304).alias("full"),
+        F.coalesce(F.col(status).isin(*FULL_STATUS), F.lit(False)).alias("full"),
+        F.coalesce(F.col(status) == 304, F.lit(False)).alias("revisit"),
         header_map(F.col(headers)).alias("headers"),
     ).withColumn("day", F.to_date("time"))
     response = F.when(F.col("full"), F.struct("record", "headers"))
@@ -104,6 +110,7 @@ def resolve_revisits(
     found = joined.withColumn("earlier", F.when(F.col("page_url").isNotNull() & F.col("time").isNotNull(), earlier))
     outcome = (
         F.when(F.col("full"), "full")
+        .when(~F.col("revisit"), "other_status")
         .when(F.col("earlier").isNull(), "no_earlier_response")
         .when(_agree(F.col("headers"), F.col("earlier.headers")), "resolved")
         .otherwise("validators_differ")
@@ -116,7 +123,7 @@ def resolve_revisits(
         "page_url",
         "time",
         "outcome",
-        F.when(F.col("full"), F.col("record")).when(resolved, F.col("earlier.record")).alias("page_record"),
+        F.when(~F.col("revisit"), F.col("record")).when(resolved, F.col("earlier.record")).alias("page_record"),
         F.when(resolved, F.map_concat(kept, updates)).otherwise(F.col("headers")).alias("headers"),
     )
 
