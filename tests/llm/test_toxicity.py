@@ -63,6 +63,16 @@ def test_scores_catch_misspellings_and_leave_clean_texts(spark, model):
     assert 1 not in {row["doc_id"] for row in kept.collect()}
 
 
+def test_every_term_with_enough_evidence_is_learned(spark):
+    # Made-up insults, each in six toxic texts and in no clean one.
+    draw = random.Random(6)
+    insults = sorted({"".join(draw.choices("mnopqrst", k=8)) for _ in range(360)})
+    texts = [f"{prose(k, 5)} {' '.join(insults[k % 60 :: 60])}" for k in range(360)] + [prose(1000 + k, 12) for k in range(1440)]
+    labels = spark.createDataFrame([(k, int(k < 360)) for k in range(len(texts))], "doc_id bigint, toxic int")
+    learned = toxicity.fit(documents(spark, texts), labels)
+    assert learned.lexicon.kinds(insults).tolist() == [1] * len(insults)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["a", None])
     none = toxicity.fit(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))

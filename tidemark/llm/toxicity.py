@@ -29,7 +29,6 @@ from tidemark.session import shared_root
 
 # At most so many labelled documents are learned from, those with the smallest hashed ids.
 SAMPLE_DOCUMENTS = 20_000
-LEXICON_TERMS = 300
 MIN_DOCUMENTS = 3
 MIN_LIFT = 8.0
 MIN_EVIDENCE = 12.0
@@ -226,7 +225,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / used / (1 - share))).otherwise(0.0)
     )
     typical = words.where((F.col("toxic") >= MIN_DOCUMENTS) & (lift >= MIN_LIFT)).withColumn("evidence", evidence)
-    terms = [row[0] for row in typical.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(LEXICON_TERMS).collect()]
+    terms = [row[0] for row in typical.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "word").collect()]
     lexicon = Lexicon(terms)
 
     def resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
