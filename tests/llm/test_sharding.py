@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm.sharding import assign_shards
 
@@ -32,3 +33,19 @@ def test_nulls_repeated_rows_and_no_rows(spark):
     places = {(row["shard"], row["slot"]) for row in found}
     assert len(found) == len(places) == 4
     assert assign_shards(records.limit(0), 2, "key", "size", "id").count() == 0
+
+
+def test_a_key_of_many_empty_rows_is_ranked_by_several_tasks(spark):
+    rows = [(k, f"key {k}", 100, None) for k in range(8000)] + [(10_000 + k, "empty", 0, None) for k in range(8000)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        placed = assign_shards(spark.createDataFrame(rows, LAYOUT), 4, "key", "size", "id")
+        found = placed.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    empty = [row for row in found if row["key"] == "empty"]
+    assert len(empty) == 8000 and len({row["shard"] for row in empty}) == 1
+    assert max(Counter(row["task"] for row in empty).values()) <= 4000
+    slots = sorted(row["slot"] for row in found if row["shard"] == empty[0]["shard"])
+    assert slots == list(range(len(slots)))

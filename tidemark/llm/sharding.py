@@ -3,8 +3,9 @@
 Records are ordered by a hash of their key, so records with equal keys lie together.
 A sample drawn in proportion to size gives the splitters, quantiles that cut the order
 into many small ranges; exact sizes of the ranges then decide which shard takes each,
-the largest first. A range that one heavy key has overfilled is cut again by id. What
-passes through the driver is one number for each range, never a record.
+the largest first. A key that is heavy in the sample is cut by id. A range that turns out
+to hold many more rows or bytes than others is subdivided by a hash of the id, so that no
+task ranks it alone; its pieces stay in one shard, as equal keys do. What passes through the driver is one number for each range, never a record.
 
 A null key is a key like any other, and a null size counts as 0. Rows that repeat a key
 and id get places of their own. An empty table gives an empty result. Other columns are
@@ -25,6 +26,8 @@ from pyspark.sql.window import Window
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 20
 RANGE_ROWS = 1_000_000
+# A range is subdivided if it exceeds the mean so many times and has at least so many rows.
+OVERFULL, LEAST_ROWS = 4, 1000
 
 _LAST = np.iinfo(np.int64).max
 _WORKING = ("_shard_at", "_shard_tie", "_shard_range")
@@ -68,6 +71,13 @@ def deal(weights: list[float], shards: int) -> list[int]:
     return taken
 
 
+def pieces_of(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Into how many pieces each range is cut, so that none is overfull in rows or bytes."""
+    rows = counts / max(OVERFULL * counts.mean(), LEAST_ROWS)
+    size = weights / max(OVERFULL * weights.mean(), 1)
+    return np.where(counts > LEAST_ROWS, np.ceil(np.maximum(rows, size)), 1).clip(1).astype(np.int64)
+
+
 def assign_shards(
     records: DataFrame, shards: int, key: str, size: str, id_col: str, ranges_per_shard: int = RANGES_PER_SHARD
 ) -> DataFrame:
@@ -85,21 +95,37 @@ def assign_shards(
     sample = sorted((row[0], row[1]) for row in placed.where(drawn).select(at, tie).collect())
     cuts = splitters(sample, ranges, shards)
 
-    @F.pandas_udf("int")
-    def find_range(at: pd.Series, tie: pd.Series) -> pd.Series:
-        return pd.Series(range_of(at.to_numpy(), tie.to_numpy(), cuts).astype(np.int32))
-
-    placed = placed.withColumn(number, find_range(at, tie))
-    held = {row[0]: row[1:] for row in placed.groupBy(number).agg(F.sum(weight), F.count(F.lit(1))).collect()}
-    weights, counts = zip(*(held.get(k, (0.0, 0)) for k in range(len(cuts) + 1)))
-    taken = deal(list(weights), shards)
+    def numbered(pieces: np.ndarray) -> DataFrame:
+        first = np.cumsum(pieces) - pieces
+
+        @F.pandas_udf("int")
+        def find_piece(at: pd.Series, tie: pd.Series) -> pd.Series:
+            found = range_of(at.to_numpy(), tie.to_numpy(), cuts)
+            return pd.Series((first[found] + tie.to_numpy() % pieces[found]).astype(np.int32))
+
+        return placed.withColumn(number, find_piece(at, tie))
+
+    def measured(ranged: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+        held = {row[0]: row[1:] for row in ranged.groupBy(number).agg(F.sum(weight), F.count(F.lit(1))).collect()}
+        weights, counts = zip(*(held.get(k, (0.0, 0)) for k in range(n)))
+        return np.array(weights, float), np.array(counts, np.int64)
+
+    pieces = np.ones(len(cuts) + 1, np.int64)
+    ranged = numbered(pieces)
+    weights, counts = measured(ranged, len(pieces))
+    taken = deal(weights.tolist(), shards)
+    pieces = pieces_of(weights, counts)
+    if pieces.max() > 1:
+        ranged = numbered(pieces)
+        _, counts = measured(ranged, int(pieces.sum()))
+        taken = np.repeat(taken, pieces).tolist()
     before, filled = [0] * len(taken), [0] * shards
     for k, shard in enumerate(taken):
         before[k] = filled[shard]
-        filled[shard] += counts[k]
+        filled[shard] += int(counts[k])
     places = records.sparkSession.createDataFrame(list(zip(range(len(taken)), taken, before)), f"{number} int, shard int, slot bigint")
     own = [c for c in records.columns if c not in {"shard", "slot"}]
     order = Window.partitionBy(number).orderBy(at, tie, F.col(id_col))
-    ranked = placed.select(*own, number, (F.row_number().over(order) - 1).alias("_shard_rank"))
+    ranked = ranged.select(*own, number, (F.row_number().over(order) - 1).alias("_shard_rank"))
     slot = F.col("slot") + F.col("_shard_rank")
     return ranked.join(F.broadcast(places), number).select(*own, "shard", slot.alias("slot"))
