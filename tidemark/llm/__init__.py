@@ -9,6 +9,9 @@
 * ``token_counts``: exact token totals for every context limit;
 * ``sharding``: shards of nearly equal bytes from sampled splitters;
 * ``chat``: maximal conversations rendered for training;
+* ``spelling``: frequent words grouped with their one-letter misspellings;
+* ``personal_data``: identifiers, and words that reveal them, found and generalised;
+* ``vector_codes``: vectors compressed to one byte for each part;
 * ``warc``: "not modified" captures resolved to the response they stand for.
 
 ``jobs`` applies each to a folder of tables. Operators take DataFrames, read only the

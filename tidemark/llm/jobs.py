@@ -6,13 +6,14 @@ results are returned as digests (counts, hashes) that two runs can compare row b
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, chat, decontamination, quality, sharding, simhash, token_counts, token_files, toxicity
-from tidemark.session import new_work_folder
+from tidemark.llm import bpe, chat, decontamination, personal_data, quality, sharding, simhash, token_counts, token_files, toxicity, vector_codes
+from tidemark.session import new_work_folder, shared_root
 from tidemark.sources.tables import read_table
 
 SHARDS = 8
@@ -125,3 +126,32 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation that begins no longer one, as one training text."""
     return chat.format_conversations(read_table(spark, tables_dir, "conversations"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's code and error, with the error of all vectors of its label and a digest of the codebooks."""
+    shared_root(spark)
+    vectors = read_table(spark, tables_dir, "embeddings")
+    labelled = vectors.select(F.struct("vec_id", "label").alias("vec"), "embedding")
+    found, codebooks = vector_codes.compress(labelled, id_col="vec")
+    coded = found.select("id.vec_id", F.col("id.label").alias("label"), "code", "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many identifiers of each kind every document holds, and where they and revealing terms stand."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != personal_data.TERM)
+    numbers = map(number_of, personal_data.KINDS)
+    return found.select(F.col("id").alias("doc_id"), *numbers, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
