@@ -157,8 +157,7 @@ def test_replay_set_based_equals_run_by_run(spark, raw):
     )
     set_based = replay.replay_refresh_runs(runs, raw)
     store = LayerStore(spark, new_work_folder(spark, "replay-test"))
-    in_order, skipped = replay.replay_in_order(store, runs, raw, RUN_A)
-    assert sorted(skipped) == [3, 5]
+    in_order = replay.replay_in_order(store, runs, raw)
     reports = {row["run_id"]: (row["is_valid"], row["refined_rows"] > 0) for row in store.read("replayed_runs").collect()}
     assert reports == {1: (True, True), 2: (True, True), 3: (False, False), 4: (True, True), 5: (False, False)}
     assert same(set_based, in_order)

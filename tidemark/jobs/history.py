@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import lifecycle, versions
+from tidemark.operators import lifecycle, revisions, versions
 from tidemark.sources.tables import order_events
 
 
@@ -56,3 +56,8 @@ def source_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every order state with its validity period, returned states included."""
     return lifecycle.state_history(order_events(spark, tables_dir))
+
+
+def daily_summary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each business date's totals changed as its events arrived, one row for each day that changed them."""
+    return revisions.summary_revisions(order_events(spark, tables_dir))

@@ -76,8 +76,7 @@ def refresh_window(
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """One refresh run over the stored refined layer; returns the whole refined table after it."""
-    store = new_store(spark, "refresh")
-    store.overwrite("refined", refined_events(spark, tables_dir))
+    store = new_store(spark, "refresh", bases={"refined": refined_events(spark, tables_dir)})
     refresh.refresh_window(store, order_events(spark, tables_dir), window(reference_date, lookback_days), run_ts)
     return store.read("refined")
 
@@ -106,8 +105,7 @@ def rolling_daily_refreshes(
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Daily refreshes for each reference date in the range, in order; returns the final refined table."""
-    store = new_store(spark, "rolling")
-    store.overwrite("refined", refined_events(spark, tables_dir))
+    store = new_store(spark, "rolling", bases={"refined": refined_events(spark, tables_dir)})
     first, last = as_date(first_reference), as_date(last_reference)
     replay.rolling_refreshes(store, order_events(spark, tables_dir), first, last, lookback_days, run_ts, one_pass=False)
     return store.read("refined")
@@ -130,9 +128,18 @@ def replay_refresh_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Requests are applied one at a time; those that cannot run are skipped and reported.
     """
-    store = new_store(spark, "replay")
-    final, _ = replay.replay_in_order(store, refresh_runs(spark, tables_dir), order_events(spark, tables_dir))
-    return final
+    return replay.replay_in_order(new_store(spark, "replay"), refresh_runs(spark, tables_dir), order_events(spark, tables_dir))
+
+
+def replay_refresh_runs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each refresh request the rows it wrote to each layer, those it replaced, and the dates it left empty.
+
+    The replayed refined, customer-day and day layers stay written.
+    """
+    store = new_store(spark, "replay-history")
+    final = replay.replay_in_order(store, refresh_runs(spark, tables_dir), order_events(spark, tables_dir))
+    replay.write_replayed_totals(store, final)
+    return store.read("replayed_runs")
 
 
 def events_missed_by_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:

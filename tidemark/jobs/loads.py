@@ -35,8 +35,8 @@ def refresh_touched_dates(
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Appends the batch, rebuilds the dates it touched; returns the refined rows of those dates."""
-    store = new_store(spark, "touched", raw_base=order_events(spark, tables_dir))
-    store.overwrite("refined", refined_events(spark, tables_dir))
+    bases = {"refined": refined_events(spark, tables_dir)}
+    store = new_store(spark, "touched", raw_base=order_events(spark, tables_dir), bases=bases)
     lines = landed_events(spark, tables_dir)
     loads.refresh_touched_dates(store, lines, load_ts, run_ts)
     touched = loads.batch_in_log(store, lines).select("business_date").distinct()

@@ -56,8 +56,7 @@ def stream_refresh_touched_dates(
     spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1, run_ts: dt.datetime | None = None
 ) -> DataFrame:
     """Streams raw events over the stored refined layer, refreshing the dates each batch touches."""
-    store = new_store(spark, "stream-touched")
-    store.overwrite("refined", refined_events(spark, tables_dir))
+    store = new_store(spark, "stream-touched", bases={"refined": refined_events(spark, tables_dir)})
     stream = _events_stream(spark, tables_dir, files_per_batch)
     run_stream(stream, TouchedDateRefresher(store, run_ts), f"{store.root}/_progress/touched")
     return store.read("refined")

@@ -54,6 +54,15 @@ def day_totals(customer_days: DataFrame) -> DataFrame:
     )
 
 
+def added_by_customer(customer_days: DataFrame) -> DataFrame:
+    """Stored customer-day rows added up per customer and date, so that a repeated row is no further customer."""
+    return customer_days.groupBy("business_date", "customer_id").agg(
+        *[F.sum(m).cast("int").alias(m) for m in COUNT_MEASURES],
+        *[F.sum(m).cast(TOTAL_AMOUNT).alias(m) for m in AMOUNT_MEASURES],
+        F.max("last_ingested_at").alias("last_ingested_at"),
+    )
+
+
 def stamped(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Adds ``processing_ts``, the run's stamp, equal on every row."""
     return df.withColumn("processing_ts", timestamp_literal(run_ts))

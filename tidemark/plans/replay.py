@@ -4,22 +4,24 @@ A refresh replaces whole dates, so after any sequence of runs a date holds what
 last run covering it wrote. Replays use that: the last covering run per date is
 found with one small aggregation over the requests, and every date is rebuilt once
 from the raw log as that run saw it. ``replay_in_order`` applies the runs one at a
-time instead, for audits of the run-by-run history; both leave the same layer.
+time instead and keeps what each of them changed; both leave the same layer.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.window import DEFAULT_LOOKBACK_DAYS, DateWindow, parse_iso_date, run_timestamp, timestamp_literal
+from tidemark.functions.window import DEFAULT_LOOKBACK_DAYS, DateSet, DateWindow, parse_iso_date, run_timestamp
 from tidemark.operators.dimensions import per_date
 from tidemark.operators.versions import keep_newest, valid_events
 from tidemark.plans import refresh
-from tidemark.plans.store import LayerStore
-from tidemark.schemas import EVENT_GRAIN, EVENTS, columns
+from tidemark.plans.store import REPLAYED_DATES, REPLAYED_RUNS, LayerStore
+from tidemark.schemas import CUSTOMER_DAY_KEY, EVENT_GRAIN, EVENTS, columns
 
 
 def resolve_run_windows(runs: DataFrame) -> DataFrame:
@@ -74,40 +76,96 @@ def replay_refresh_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     return keep_newest(valid_events(seen), EVENT_GRAIN).select(*columns(EVENTS), "run_id")
 
 
-def invalid_runs(runs: DataFrame) -> DataFrame:
-    """Requests that cannot run and are skipped by replays."""
-    return resolve_run_windows(runs).where(~F.col("is_valid"))
+@dataclass
+class DateState:
+    """What the replayed layers hold for one date: rows of the refined and customer-day layers."""
 
+    refined: int = 0
+    customers: int = 0
 
-def replay_in_order(
-    store: LayerStore, runs: DataFrame, events: DataFrame, run_ts: dt.datetime | None = None
-) -> tuple[DataFrame, list[int]]:
-    """Applies the valid requests one at a time, in request order, to the store's refined layer.
 
-    Each run sees the raw log as it stood at its request and replaces its window.
-    Returns the final refined rows with the run that last wrote each date, and the
-    ids of the skipped (invalid) runs. The store's ``replayed_runs`` table gets one row
-    for each request, skipped ones included.
+def _first_seen(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Valid events with ``run_no``, the first run covering their date that saw them."""
+    order = F.array_sort(F.collect_list(F.struct("requested_at", "run_id", "run_no")))
+    numbered = covered_dates(runs, events).join(runs.select("run_id", "run_no"), "run_id")
+    covering = numbered.groupBy("business_date").agg(order.alias("covering"))
+    seen = F.filter("covering", lambda run: run["requested_at"] >= F.col("ingested_at"))
+    found = valid_events(events).join(per_date(covering), "business_date").withColumn("run_no", F.get(seen, F.lit(0))["run_no"])
+    return found.where("run_no is not null").select(*columns(EVENTS), "run_no")
+
+
+def _gains(versions: DataFrame) -> dict[tuple[int, dt.date], DateState]:
+    """New refined and customer-day rows by run and date: a state or customer counts where it is first seen."""
+
+    def first(keys: tuple[str, ...], name: str) -> DataFrame:
+        seen = versions.groupBy(*keys).agg(F.min("run_no").alias("run_no"))
+        return seen.groupBy("run_no", "business_date").agg(F.count(F.lit(1)).alias("n")).withColumn("layer", F.lit(name))
+
+    gained: dict[tuple[int, dt.date], DateState] = defaultdict(DateState)
+    for run_no, day, rows, layer in first(EVENT_GRAIN, "refined").union(first(CUSTOMER_DAY_KEY, "customers")).collect():
+        setattr(gained[run_no, day], layer, rows)
+    return gained
+
+
+def replay_in_order(store: LayerStore, runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Applies the refresh requests one at a time, in request order; returns the refined rows they leave.
+
+    A date changes only when a run covering it finds arrivals that earlier runs had not
+    seen. These are written once, as versions marked with that run. Each request then
+    moves the dates of its window to the arrivals known to it: what a date gained since
+    its last refresh is added, and nothing is rewritten for dates that gained nothing.
+
+    Rows come with the ``run_id`` that last rewrote their date. The store keeps the
+    versions, the run that rewrote each date (``replayed_dates``, so the layer can be read
+    as any run left it) and one row for each request in ``replayed_runs``, invalid ones
+    included: these change nothing.
     """
-    run_ts = run_timestamp(run_ts)
     resolved = resolve_run_windows(runs).join(runs.select("run_id", "requested_at"), "run_id")
     requests = resolved.orderBy("requested_at", "run_id").collect()
-    reports: list[tuple[int, bool, int]] = []
-    writer_of: dict[dt.date, int] = {}
-    for run in requests:
+    spark = events.sparkSession
+    numbers = spark.createDataFrame([(run["run_id"], k) for k, run in enumerate(requests)], "run_id bigint, run_no int")
+    seen = _first_seen(runs.join(F.broadcast(numbers), "run_id"), events)
+    store.overwrite("refined_versions", keep_newest(seen, [*EVENT_GRAIN, "run_no"]))
+    gained = _gains(store.read("refined_versions"))
+    held: dict[dt.date, DateState] = defaultdict(DateState)
+    arrivals: dict[dt.date, list[int]] = defaultdict(list)
+    for run_no, day in sorted(gained):
+        arrivals[day].append(run_no)
+    reports, rewritten = [], []
+    for k, run in enumerate(requests):
         if not run["is_valid"]:
-            reports.append((run["run_id"], False, 0))
+            reports.append((run["run_id"], False, 0, 0, 0, 0, []))
             continue
-        window = DateWindow(run["start_date"], run["end_date"])
-        known = events.where(F.col("ingested_at") <= timestamp_literal(run["requested_at"]))
-        written = store.replace("refined", refresh.refined_rows(known.where(window.contains()), run_ts), window)
-        writer_of.update(dict.fromkeys(written.dates, run["run_id"]))
-        reports.append((run["run_id"], True, written.rows))
-    spark = events.sparkSession
-    store.append("replayed_runs", spark.createDataFrame(reports, "run_id bigint, is_valid boolean, refined_rows bigint"))
-    writers = spark.createDataFrame(sorted(writer_of.items()), "business_date date, run_id bigint")
-    final = store.read("refined").join(per_date(writers), "business_date").select(*columns(EVENTS), "run_id")
-    return final, [run_id for run_id, is_valid, _ in reports if not is_valid]
+        days = DateWindow(run["start_date"], run["end_date"]).dates()
+        removed = sum(held[day].refined for day in days if day in held)
+        for day in days:
+            while arrivals.get(day) and arrivals[day][0] <= k:
+                new = gained[arrivals[day].pop(0), day]
+                held[day] = DateState(held[day].refined + new.refined, held[day].customers + new.customers)
+        filled = [day for day in days if day in held]
+        rewritten += [(day, k, run["run_id"]) for day in filled]
+        written = [sum(held[day].refined for day in filled), sum(held[day].customers for day in filled), len(filled)]
+        reports.append((run["run_id"], True, removed, *written, [day for day in days if day not in held]))
+    store.append("replayed_runs", spark.createDataFrame(reports, REPLAYED_RUNS))
+    store.append("replayed_dates", spark.createDataFrame(rewritten, REPLAYED_DATES))
+    return replayed_layer(store)
+
+
+def replayed_layer(store: LayerStore, after: int | None = None) -> DataFrame:
+    """The refined layer as the replay left it, or as it stood ``after`` that many requests."""
+    dates, rows = store.read("replayed_dates"), store.read("refined_versions")
+    if after is not None:
+        dates = dates.where(F.col("run_no") < after)
+    last = dates.groupBy("business_date").agg(F.max("run_no").alias("last_run"), F.max_by("run_id", "run_no").alias("run_id"))
+    known = rows.join(per_date(last), "business_date").where("run_no <= last_run")
+    return keep_newest(known, EVENT_GRAIN).select(*columns(EVENTS), "run_id")
+
+
+def write_replayed_totals(store: LayerStore, replayed: DataFrame, run_ts: dt.datetime | None = None) -> None:
+    """Writes the customer-day and day layers that belong to a replayed refined layer."""
+    run_ts = run_timestamp(run_ts)
+    store.overwrite("customer_daily", refresh.customer_daily_rows(replayed, run_ts))
+    store.overwrite("summary", refresh.summary_rows(store.read("customer_daily"), run_ts))
 
 
 def rolling_refreshes(
@@ -125,14 +183,18 @@ def rolling_refreshes(
     A refresh has no arrival cut-off, so every run writes the same rows for a date and
     the runs in order leave exactly what one refresh over the union of their windows
     leaves. ``one_pass`` (the default) does that single refresh and then evaluates
-    each run's gate from per-date layer counts; ``one_pass=False`` runs them one by one.
+    each run's gate from per-date layer counts; ``one_pass=False`` runs them one by one,
+    each rebuilding the dates of its window that no earlier run has rebuilt from this log.
     Returns the failing gate checks (none when every run passes); raises on the first.
     """
     run_ts = run_timestamp(run_ts)
     days = DateWindow(first_reference, last_reference).dates()
     if not one_pass:
+        rebuilt: set[dt.date] = set()
         for day in days:
-            refresh.refresh_window(store, raw, DateWindow.lookback(day, lookback_days), run_ts)
+            changed = DateSet.of(set(DateWindow.lookback(day, lookback_days).dates()) - rebuilt)
+            refresh.refresh_window(store, raw, changed, run_ts)
+            rebuilt.update(changed.days)
         return []
     union = DateWindow(first_reference - dt.timedelta(days=lookback_days), last_reference)
     refresh.refresh_window(store, raw, union, run_ts, gate=False)

@@ -8,6 +8,10 @@ so Spark itself removes their old files and every date outside the window keeps
 files untouched. Tables are registered in a database of their own per store, and an
 existing root is picked up again with ``RECOVER PARTITIONS``.
 
+A layer can start from a base, a table kept elsewhere: each date is read from there until
+it is written here, so changing a few dates of a large table writes only those. A date
+emptied here stays registered without files, which hides the base's rows of that date.
+
 Replacement is not atomic across layers and assumes one writer per store; a failed
 run is repaired by running it again (see ``tidemark.plans.refresh.resume_refresh``).
 """
@@ -17,13 +21,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.window import DateWindow
+from tidemark.functions.window import DateSet, DateWindow
 from tidemark.schemas import CUSTOMER_DAILY, DAILY_SUMMARY, LANDED_LINES, RAW_EVENTS, REFINED_EVENTS, EVENTS, columns
 
 # Raw rows keep the landed line they came from, so loads can tell what is already in.
@@ -42,11 +47,15 @@ RUN_REPORT = T.StructType(
     + [T.StructField("processing_ts", T.TimestampNTZType(), True)]
 )
 REPLAYED_RUNS = T.StructType(
-    [
-        T.StructField("run_id", T.LongType(), True),
-        T.StructField("is_valid", T.BooleanType(), True),
-        T.StructField("refined_rows", T.LongType(), True),
-    ]
+    [T.StructField("run_id", T.LongType(), True), T.StructField("is_valid", T.BooleanType(), True)]
+    + [T.StructField(name, T.LongType(), True) for name in ("removed_rows", "refined_rows", "customer_daily_rows", "summary_rows")]
+    + [T.StructField("emptied_dates", T.ArrayType(T.DateType()), True)]
+)
+# An event as the newest of its state when a run, numbered in the order of requests, first saw it.
+REFINED_VERSIONS = T.StructType(EVENTS.fields + [T.StructField("run_no", T.IntegerType(), True)])
+# Which run last rewrote a date, for each run in turn.
+REPLAYED_DATES = T.StructType(
+    [T.StructField("business_date", T.DateType(), True), T.StructField("run_no", T.IntegerType(), True), T.StructField("run_id", T.LongType(), True)]
 )
 REJECTED_LINES = T.StructType(LANDED_LINES.fields + [T.StructField("reason", T.StringType(), True)])
 
@@ -75,6 +84,8 @@ LAYERS = {
         Layer("rejected_lines", REJECTED_LINES, partitioned=False),
         Layer("run_reports", RUN_REPORT, partitioned=False),
         Layer("replayed_runs", REPLAYED_RUNS, partitioned=False),
+        Layer("replayed_dates", REPLAYED_DATES, partitioned=False),
+        Layer("refined_versions", REFINED_VERSIONS),
         Layer("refined_deltas", _with_batch(EVENTS)),
         Layer("latest_deltas", _with_batch(EVENTS)),
         Layer("customer_daily_deltas", _with_batch(CUSTOMER_DAILY)),
@@ -129,10 +140,18 @@ def _ddl(schema: T.StructType) -> str:
 class LayerStore:
     """The refined, customer-daily and summary layers (and their companions) under one root."""
 
-    def __init__(self, spark: SparkSession, root: str, raw_base: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        raw_base: DataFrame | None = None,
+        bases: Mapping[str, DataFrame] | None = None,
+    ):
+        """``raw_base`` is a log that the raw layer continues; ``bases`` are tables that layers start from."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw_base = raw_base
+        self.bases = dict(bases or {})
         self.database = "tidemark_" + hashlib.sha256(self.root.encode()).hexdigest()[:16]
         self._registered: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
@@ -178,6 +197,8 @@ class LayerStore:
         The table's cached file listing is refreshed first: a write from another session
         (such as a streaming micro-batch) does not refresh this session's cache.
         """
+        if layer in self.bases:
+            return self.stored_rows(layer, window).select(*columns(RAW_EVENTS if layer == "raw" else LAYERS[layer].schema))
         df = self._fresh(layer)
         if window is not None:
             df = df.where(window.contains())
@@ -191,6 +212,29 @@ class LayerStore:
             return df
         return df.select(*columns(LAYERS[layer].schema))
 
+    def _base_rows(self, layer: str, window: DateWindow | None = None) -> DataFrame:
+        """The base's rows of dates that were not written here yet."""
+        base = self.bases[layer]
+        written = self.partitions(layer)
+        if written:
+            base = base.where(F.col("business_date").isNull() | ~F.col("business_date").isin(written))
+        return base if window is None else base.where(window.contains())
+
+    def stored_rows(self, layer: str, window: DateWindow | None = None) -> DataFrame:
+        """The layer with every column it stores, base included, ready to be written again."""
+        own = self._fresh(layer)
+        if window is not None:
+            own = own.where(window.contains())
+        if layer not in self.bases:
+            return own
+        base = self._base_rows(layer, window)
+        base = (without_lineage(base) if layer == "raw" else base).select(*columns(LAYERS[layer].schema))
+        return base.unionByName(own) if self.holds(layer, window) else base
+
+    def holds(self, layer: str, window: DateWindow | None = None) -> bool:
+        """Whether any date of the window was written here, rather than in the layer's base."""
+        return any(window is None or window.includes(day) for day in self.partitions(layer))
+
     def read_raw_lineage(self) -> DataFrame:
         """Raw rows this store loaded, with the landed line each came from."""
         return self._fresh("raw")
@@ -236,9 +280,10 @@ class LayerStore:
         ordered.hint("rebalance", "business_date").write.insertInto(self.table(layer), overwrite=True)
         metrics = observed(observation, rows)
         written = sorted(metrics.get("dates") or [])
-        emptied = [
-            d for d in self.partitions(layer) if d not in set(written) and (window is None or window.includes(d))
-        ]
+        held = self.partitions(layer)
+        if layer in self.bases:
+            held += [row[0] for row in self._base_rows(layer, window).select("business_date").distinct().collect() if row[0]]
+        emptied = [d for d in held if d not in set(written) and (window is None or window.includes(d))]
         for day in emptied:
             self._empty_partition(meta, day)
         return WriteResult(int(metrics.get("rows") or 0), written, emptied)
@@ -248,7 +293,8 @@ class LayerStore:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data)
         table = self.table(layer.name)
         self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (business_date = DATE'{day.isoformat()}') SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (business_date = DATE'{day.isoformat()}')")
+        change = "ADD IF NOT EXISTS" if layer.name in self.bases else "DROP IF EXISTS"
+        self.spark.sql(f"ALTER TABLE {table} {change} PARTITION (business_date = DATE'{day.isoformat()}')")
 
     def delete_window(self, window: DateWindow, layers: tuple[str, ...] = ("summary", "customer_daily", "refined")) -> None:
         """Empties the window's dates in the given layers, the most derived first."""
@@ -258,9 +304,13 @@ class LayerStore:
                     self._empty_partition(LAYERS[layer], day)
 
     def append(self, layer: str, rows: DataFrame) -> int:
+        """Adds ``rows`` in one write; the base's rows of dates that get some are carried over in the same write."""
         meta = LAYERS[layer]
         observation = Observation(f"{layer}_{uuid.uuid4().hex[:8]}")
         ordered = rows.observe(observation, F.count(F.lit(1)).alias("rows")).select(*columns(self._stored_order(meta)))
+        if layer in self.bases:
+            dates = DateSet.of(row[0] for row in rows.select("business_date").distinct().collect())
+            ordered = ordered.unionByName(self._base_rows(layer, dates).select(*ordered.columns))
         if meta.partitioned:
             ordered = ordered.hint("rebalance", "business_date")
         ordered.write.insertInto(self.table(layer), overwrite=False)
