@@ -61,9 +61,3 @@ def test_nowcast_scales_recent_dates_up(spark, folder):
     for r in rows:
         assert 0 < r["arrived_share"] <= 1
         assert r["estimated_final_events"] >= r["events_so_far"]
-
-
-def test_validation_report_finds_the_faults_of_the_stored_layers(spark, folder):
-    report = {(r["check"], r["item"]): r["value"] for r in checks.validation_report(spark, folder).collect()}
-    assert report[("audit_processing_ts", "customer_daily_nulls")] > 0
-    assert report[("layer_row_counts", "raw")] > report[("layer_row_counts", "refined")] > 0

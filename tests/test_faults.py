@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import DAY, event, events, ts
 from tidemark.functions.text import parse_id, strip_spaces
 from tidemark.functions.window import DateWindow, parse_iso_date
-from tidemark.jobs.checks import validated
+from tidemark.operators.validation import validated
 from tidemark.operators.lifecycle import arrival_order_conflicts
 from tidemark.operators.nowcast import nowcast_event_counts
 from tidemark.operators.trends import customer_shares, volume_anomalies, weekday_forecast
@@ -84,18 +84,19 @@ def test_a_fault_in_each_stored_layer_shows(spark):
     customers, days = refresh.build_layers(refined, OLD)
 
     def report(*layers: DataFrame) -> dict[tuple, int]:
-        return {tuple(row[:2]): row[2] for row in validated(raw, *layers, WINDOW).collect() if row[0].startswith(("audit", "reconcile"))}
+        found = {row["check"]: row["value"] for row in validated(raw, *layers, WINDOW).collect() if row["item"] == "all"}
+        return {check: value for check, value in found.items() if not check.endswith("_rows")}
 
     assert set(report(refined, customers, days).values()) == {0}
     unstamped = customers.limit(1).withColumn("processing_ts", F.lit(None).cast("timestamp_ntz"))
     changed = days.withColumn("paid_amount", F.col("paid_amount") + 1).select(*days.columns)
     faulty = report(refined.union(refined), customers.union(unstamped.select(*columns(CUSTOMER_DAILY))), changed.union(changed))
     assert {key for key, value in faulty.items() if value} == {
-        ("audit_refined_unique", "repeated_grains"),
-        ("audit_customer_daily_unique", "repeated_keys"),
-        ("audit_summary_unique", "repeated_dates"),
-        ("reconcile_daily_summary", "differences"),
-        ("audit_processing_ts", "customer_daily_nulls"),
+        "refined_repeats",
+        "customer_daily_repeats",
+        "summary_repeats",
+        "summary_differences",
+        "customer_daily_null_stamps",
     }
 
 

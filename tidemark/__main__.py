@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tidemark.functions.window import DEFAULT_LOOKBACK_DAYS, DateWindow
-from tidemark.jobs.checks import validated
+from tidemark.operators.validation import validated
 from tidemark.plans import refresh
 from tidemark.plans.store import LayerStore
 from tidemark.sources.tables import order_events

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.window import DateWindow
 from tidemark.jobs import LOOKBACK_DAYS, REFERENCE_DATE, new_store, window
-from tidemark.jobs.layers import reconcile_customer_days, reconcile_days
-from tidemark.operators import lifecycle, quality, reports
+from tidemark.operators import lifecycle, quality, reports, validation
 from tidemark.operators.versions import dedup_events
 from tidemark.plans import refresh
 from tidemark.plans.store import without_lineage
 from tidemark.schemas import EVENTS, columns
+from tidemark.session import new_work_folder
 from tidemark.sources.tables import order_events, read_table, refined_events
 
 # The layers as earlier refreshes left them.
@@ -91,12 +90,8 @@ def reconcile_refined_with_raw(
     recomputed = dedup_events(order_events(spark, tables_dir).where(w.contains()))
     stored = refined_events(spark, tables_dir).where(w.contains()).select(*columns(EVENTS)).dropDuplicates()
     compared = [c for c in columns(EVENTS) if c != "event_id"]
-    diff = quality.differences(stored, recomputed, ["event_id"], compared)
-    dates = stored.select("event_id", F.col("business_date").alias("_s_date")).dropDuplicates(["event_id"]).join(
-        recomputed.select("event_id", F.col("business_date").alias("_r_date")), "event_id", "full_outer"
-    )
-    return diff.join(dates, "event_id", "left").select(
-        "event_id", F.coalesce("_s_date", "_r_date").alias("business_date"), "difference"
+    return quality.differences(stored, recomputed, ["event_id"], compared, carried=["business_date"]).select(
+        "event_id", "business_date", "difference"
     )
 
 
@@ -207,39 +202,27 @@ def summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_report(
     spark: SparkSession, tables_dir: str, reference_date: str = REFERENCE_DATE, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The post-load validation of the stored layers for a window; see ``validated``."""
-    stored = [read_table(spark, tables_dir, name) for name in STORED_LAYERS]
-    return validated(order_events(spark, tables_dir), *stored, window(reference_date, lookback_days))
-
+    """The post-load validation of the stored layers for a window, as ``check``, ``item`` and ``value``.
 
-def validated(raw: DataFrame, refined: DataFrame, customer_daily: DataFrame, summary: DataFrame, w: DateWindow) -> DataFrame:
-    """Stored layers checked for a window, as one table of (check, item, value).
-
-    Counts per layer and per date and the number of duplicate grains describe the load.
-    The three uniqueness audits, both reconciliations and the missing stamps are zero for
-    healthy layers. Each layer is compared with a rebuild from the stored layer below it.
+    What the counts sum up is written beside it for review: see ``write_listings``.
     """
-    layers = dict(zip(refresh.LAYER_ORDER, (raw, refined, customer_daily, summary)))
-
-    def scalar(check: str, item: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(check).alias("check"), F.lit(item).alias("item"), "value")
-
-    def row(check: str, item: Column, value: str) -> Column:
-        return F.struct(F.lit(check).alias("check"), item.alias("item"), F.col(value).alias("value"))
-
-    day = F.col("business_date").cast("string")
-    per_date = reports.daily_row_counts(raw, refined, w)
-    daily = [row("daily_row_counts", F.concat_ws(" ", day, F.lit(name)), c) for name, c in (("raw", "raw_rows"), ("refined", "dedup_rows"))]
-    stamps = quality.missing_stamps(refined, customer_daily, summary)
-    parts = [
-        reports.layer_row_counts(layers, w).select(F.lit("layer_row_counts").alias("check"), F.col("layer").alias("item"), F.col("row_count").alias("value")),
-        per_date.select(F.inline(F.array(*daily))),
-        scalar("duplicate_groups", "groups", reports.duplicate_groups(raw, w)),
-        scalar("audit_refined_unique", "repeated_grains", quality.repeated_grains(refined, w)),
-        scalar("audit_customer_daily_unique", "repeated_keys", quality.repeated_customer_days(customer_daily, w)),
-        scalar("audit_summary_unique", "repeated_dates", quality.repeated_days(summary, w)),
-        scalar("reconcile_customer_daily", "differences", reconcile_customer_days(customer_daily, refined, w)),
-        scalar("reconcile_daily_summary", "differences", reconcile_days(summary, customer_daily, w)),
-        stamps.select(F.inline(F.array(*(row("audit_processing_ts", F.lit(c), c) for c in stamps.columns)))),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    w = window(reference_date, lookback_days)
+    stored = [order_events(spark, tables_dir), *(read_table(spark, tables_dir, name) for name in STORED_LAYERS)]
+    write_listings(new_work_folder(spark, "validation"), dict(zip(validation.LAYERS, stored)), w)
+    return validation.validated(*stored, w)
+
+
+def write_listings(folder: str, layers: dict[str, DataFrame], w: DateWindow) -> None:
+    """Writes the window's rows in review order, every day's totals, repeated keys, and recomputed totals beside stored ones."""
+    inside = {name: df.where(w.contains()) for name, df in layers.items()}
+    orders = {"refined": ["business_date", "order_id", "customer_id", "status", "ingested_at"], "customer_daily": ["business_date", "customer_id"], "summary": ["business_date"]}
+    for name, order in orders.items():
+        reports.window_listing(layers[name], w, *order).write.parquet(f"{folder}/{name}_window")
+    reports.summary_history(layers["summary"]).write.parquet(f"{folder}/summary_history")
+    for name, df in inside.items():
+        quality.duplicate_keys(df, validation.GRAINS[name]).write.parquet(f"{folder}/{name}_repeats")
+    for name, rebuilt in validation.recomputed_totals(inside).items():
+        key = list(validation.GRAINS[name])
+        measures = [c for c in rebuilt.columns if c not in key]
+        beside = rebuilt.select(*key, F.struct(*measures).alias("recomputed"))
+        inside[name].select(*key, F.struct(*measures).alias("stored")).join(beside, key, "full_outer").write.parquet(f"{folder}/{name}_recomputed")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import lifecycle, revisions, versions
+from tidemark.operators import lifecycle, resent, revisions, versions
 from tidemark.sources.tables import order_events
 
 
@@ -61,3 +61,8 @@ def order_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_summary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each business date's totals changed as its events arrived, one row for each day that changed them."""
     return revisions.summary_revisions(order_events(spark, tables_dir))
+
+
+def orders_resent_under_new_ids(spark: SparkSession, tables_dir: str, within_hours: int = 24) -> DataFrame:
+    """Orders that look like an earlier one sent again: same customer and amount, shortly after."""
+    return resent.repeated_orders(order_events(spark, tables_dir), within_hours)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.window import DateWindow, as_date, run_timestamp
 from tidemark.jobs import LOOKBACK_DAYS, REFERENCE_DATE, new_store, window
-from tidemark.operators import lifecycle, rollups, versions
+from tidemark.operators import coverage, lifecycle, rollups, versions
 from tidemark.operators.quality import differences
 from tidemark.plans import refresh, replay
 from tidemark.schemas import MEASURES
+from tidemark.session import shared_root
 from tidemark.sources.tables import order_events, refined_events, refresh_runs
 
 CUT_OFF = "2025-11-30 00:00:00"
@@ -227,3 +228,18 @@ def reconcile_days(stored: DataFrame, customer_daily: DataFrame, w: DateWindow)
     """Dates where a stored summary disagrees with a rebuild from customer-day rows."""
     recomputed = rollups.day_totals(customer_daily.where(w.contains()))
     return differences(stored.where(w.contains()), recomputed, ["business_date"], ("total_customers", *MEASURES))
+
+
+def refresh_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of business dates by how many refresh requests covered them; 0 is a gap."""
+    shared_root(spark)
+    windows = replay.resolve_run_windows(refresh_runs(spark, tables_dir)).where("is_valid")
+    return coverage.coverage_stretches(windows, order_events(spark, tables_dir))
+
+
+def publication_delays(spark: SparkSession, tables_dir: str, on_time_hours: int = 24) -> DataFrame:
+    """Per business date how long its events waited until a refresh carried them into the layers."""
+    events = lifecycle.distinct_events(order_events(spark, tables_dir))
+    seen = replay.first_covering_runs(refresh_runs(spark, tables_dir), events)
+    waited = F.timestamp_diff("MICROSECOND", F.col("ingested_at"), F.col("seen_by.requested_at"))
+    return coverage.delay_summary(seen.select("business_date", F.floor(waited / 1_000_000).alias("delay")), on_time_hours)

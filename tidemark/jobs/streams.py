@@ -15,6 +15,7 @@ from tidemark.jobs import new_store
 from tidemark.plans.store import LayerStore
 from tidemark.schemas import LANDED_LINES, RAW_EVENTS, columns
 from tidemark.sources.tables import order_events, refined_events, table_path
+from tidemark.streaming import tracking
 from tidemark.streaming.layers import DeltaMerger, LineLoader, TouchedDateRefresher, file_stream, read_layer, run_stream
 
 
@@ -68,3 +69,17 @@ def stream_ingest_landed_files(spark: SparkSession, tables_dir: str, files_per_b
     stream = file_stream(spark, table_path(tables_dir, "landed_events*"), LANDED_LINES, files_per_batch)
     run_stream(stream, LineLoader(store), f"{store.root}/_progress/ingest")
     return store.read_raw_lineage().where("line_id IS NOT NULL").select(*columns(RAW_EVENTS))
+
+
+def stream_stuck_pending_orders(spark: SparkSession, tables_dir: str, hours: int = 24, files_per_batch: int | None = 1) -> DataFrame:
+    """Orders that stayed pending for more than ``hours``, and when they left that status (null: not yet)."""
+    store = new_store(spark, "stream-pending")
+    run_stream(_events_stream(spark, tables_dir, files_per_batch), tracking.PendingTracker(store), f"{store.root}/_progress/pending")
+    return tracking.stuck_orders(store, hours).withColumnsRenamed({"since": "pending_since", "left": "left_pending_at"})
+
+
+def stream_delivery_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 10, files_per_batch: int | None = 1) -> DataFrame:
+    """Bursts in which each source file's events arrived, with their events and orders."""
+    store = new_store(spark, "stream-arrivals")
+    run_stream(_events_stream(spark, tables_dir, files_per_batch), tracking.ArrivalTracker(store), f"{store.root}/_progress/arrivals")
+    return tracking.bursts(store, gap_minutes)

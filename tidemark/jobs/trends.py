@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import nowcast, periods, rollups, sketches, trends, versions
+from tidemark.operators import customers, nowcast, pending, periods, rollups, sketches, trends, versions
+from tidemark.session import new_work_folder, shared_root
 from tidemark.sources.tables import order_events
 
 
@@ -90,3 +95,28 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per week of first order, how many customers came back in each later week."""
     customer_days, _ = _totals(spark, tables_dir)
     return periods.cohort_retention(customer_days)
+
+
+def customers_in_any_range(spark: SparkSession, tables_dir: str, ranges: Iterable[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Distinct customers of any stretch of dates (default: every pair of dates), from one stored summary a date."""
+    folder = new_work_folder(spark, "return-profile")
+    customers.return_profile(_totals(spark, tables_dir)[0]).write.parquet(folder)
+    profile = spark.read.parquet(folder)
+    if ranges is not None:
+        asked = spark.createDataFrame(list(ranges), "start_date date, end_date date")
+    else:
+        days = profile.select("business_date")
+        asked = days.toDF("start_date").join(F.broadcast(days.toDF("end_date")), F.col("start_date") <= F.col("end_date"))
+    return customers.customers_in_ranges(profile, asked)
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 by how recently, how often and for how much they ordered."""
+    shared_root(spark)
+    return customers.value_scores(_totals(spark, tables_dir)[0])
+
+
+def pending_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and money standing pending at the end of every day, and how many orders entered or left that state."""
+    shared_root(spark)
+    return pending.pending_balance(order_events(spark, tables_dir))

@@ -63,3 +63,8 @@ def erase_customers(
     """Erases customers from the raw log and every layer; one row for each date they appeared on."""
     store = _store_over_tables(spark, tables_dir, "erasure", raw=order_events(spark, tables_dir))
     return upkeep.erase_customers(store, customers, run_ts)
+
+
+def recover_misspelled_events(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Brings misspelled statuses to standard, rebuilds the layers with their events, and shows what that changes."""
+    return upkeep.recover_events(new_store(spark, "recovery"), order_events(spark, tables_dir), run_ts)

@@ -95,6 +95,15 @@ def layer_faults(stored: DataFrame, right: DataFrame, shape: LayerShape) -> Data
     )
 
 
+def differing_keys(stored: DataFrame, right: DataFrame, shape: LayerShape) -> DataFrame:
+    """``business_date`` and ``id`` of keys that a side lacks or that have a stored row unlike the right one.
+
+    Repeated rows are no difference here, and stamps don't count.
+    """
+    alike = _sides(stored, right, shape).groupBy(*KEY, "row").agg(F.sum("stored").alias("stored"), F.sum("right").alias("right"))
+    return alike.where("stored = 0 or right = 0").select(*KEY).distinct()
+
+
 def all_faults(stored: dict[str, DataFrame], events: DataFrame) -> DataFrame:
     """The faults of all three stored layers, over every date."""
     right = right_layers(events)

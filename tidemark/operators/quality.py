@@ -20,7 +20,7 @@ from tidemark.functions.events import (
     status_too_long,
 )
 from tidemark.functions.window import DateWindow
-from tidemark.schemas import CUSTOMER_DAY_KEY, EVENT_GRAIN, MEASURES
+from tidemark.schemas import CUSTOMER_DAY_KEY, EVENT_GRAIN
 
 # Columns the raw event log requires; created_at may be NULL.
 REQUIRED_RAW_COLUMNS = (
@@ -53,12 +53,6 @@ def null_counts(df: DataFrame, required: Sequence[str] = REQUIRED_RAW_COLUMNS) -
     return counts.select(F.inline(pairs)).select("column_name", F.col("null_count").cast("bigint"))
 
 
-def enforce_not_null(df: DataFrame, required: Sequence[str] = REQUIRED_RAW_COLUMNS) -> DataFrame:
-    counts = null_counts(df, required)
-    enforce(counts.where(F.col("null_count") > 0), "not-null check")
-    return counts
-
-
 def status_domain_violations(events: DataFrame, window: DateWindow | None = None) -> DataFrame:
     """Events (one row per event_id) whose status the refined layer would reject."""
     rows = events if window is None else events.where(window.contains())
@@ -158,11 +152,14 @@ def missing_stamps(refined: DataFrame, customer_daily: DataFrame, summary: DataF
     )
 
 
-def differences(stored: DataFrame, recomputed: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+def differences(
+    stored: DataFrame, recomputed: DataFrame, key: Sequence[str], compared: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Keys where two versions of a table disagree.
 
     ``difference`` is ``missing_in_stored``, ``missing_in_recomputed`` or
-    ``values_differ`` (some compared column unequal, NULLs equal to NULLs).
+    ``values_differ`` (some compared column unequal, NULLs equal to NULLs). The ``carried``
+    ones of the compared columns come along, as stored or else as recomputed.
     """
     s = stored.select(*key, *[F.col(c).alias(f"_s_{c}") for c in compared]).withColumn("_s", F.lit(True))
     r = recomputed.select(*key, *[F.col(c).alias(f"_r_{c}") for c in compared]).withColumn("_r", F.lit(True))
@@ -175,8 +172,6 @@ def differences(stored: DataFrame, recomputed: DataFrame, key: Sequence[str], co
         .when(F.col("_r").isNull(), F.lit("missing_in_recomputed"))
         .when(~same, F.lit("values_differ"))
     )
-    return joined.select(*key, diff.alias("difference")).where(F.col("difference").isNotNull())
-
+    along = [F.coalesce(f"_s_{c}", f"_r_{c}").alias(c) for c in carried]
+    return joined.select(*key, *along, diff.alias("difference")).where(F.col("difference").isNotNull())
 
-CUSTOMER_DAY_MEASURES = MEASURES
-DAY_MEASURES = ("total_customers", *MEASURES)

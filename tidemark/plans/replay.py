@@ -84,14 +84,16 @@ class DateState:
     customers: int = 0
 
 
-def _first_seen(runs: DataFrame, events: DataFrame) -> DataFrame:
-    """Valid events with ``run_no``, the first run covering their date that saw them."""
-    order = F.array_sort(F.collect_list(F.struct("requested_at", "run_id", "run_no")))
-    numbered = covered_dates(runs, events).join(runs.select("run_id", "run_no"), "run_id")
-    covering = numbered.groupBy("business_date").agg(order.alias("covering"))
+def first_covering_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Valid events with ``seen_by``, the first run (``requested_at``, ``run_id``) after their arrival that covers their date.
+
+    Null for an event that no run has seen. Runs are sent along as one list for each date.
+    """
+    order = F.array_sort(F.collect_list(F.struct("requested_at", "run_id")))
+    covering = covered_dates(runs, events).groupBy("business_date").agg(order.alias("covering"))
     seen = F.filter("covering", lambda run: run["requested_at"] >= F.col("ingested_at"))
-    found = valid_events(events).join(per_date(covering), "business_date").withColumn("run_no", F.get(seen, F.lit(0))["run_no"])
-    return found.where("run_no is not null").select(*columns(EVENTS), "run_no")
+    joined = valid_events(events).join(per_date(covering), "business_date", "left")
+    return joined.withColumn("seen_by", F.get(seen, F.lit(0))).drop("covering")
 
 
 def _gains(versions: DataFrame) -> dict[tuple[int, dt.date], DateState]:
@@ -124,7 +126,8 @@ def replay_in_order(store: LayerStore, runs: DataFrame, events: DataFrame) -> Da
     requests = resolved.orderBy("requested_at", "run_id").collect()
     spark = events.sparkSession
     numbers = spark.createDataFrame([(run["run_id"], k) for k, run in enumerate(requests)], "run_id bigint, run_no int")
-    seen = _first_seen(runs.join(F.broadcast(numbers), "run_id"), events)
+    first = first_covering_runs(runs, events).withColumn("run_id", F.col("seen_by.run_id"))
+    seen = first.join(F.broadcast(numbers), "run_id").select(*columns(EVENTS), "run_no")
     store.overwrite("refined_versions", keep_newest(seen, [*EVENT_GRAIN, "run_no"]))
     gained = _gains(store.read("refined_versions"))
     held: dict[dt.date, DateState] = defaultdict(DateState)

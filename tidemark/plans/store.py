@@ -57,6 +57,18 @@ REFINED_VERSIONS = T.StructType(EVENTS.fields + [T.StructField("run_no", T.Integ
 REPLAYED_DATES = T.StructType(
     [T.StructField("business_date", T.DateType(), True), T.StructField("run_no", T.IntegerType(), True), T.StructField("run_id", T.LongType(), True)]
 )
+# Valid events and arrivals as streams keep them, and an order's pending periods as a micro-batch left them.
+STATUS_MARKS = T.StructType(
+    [f for f in EVENTS.fields if f.name in ("order_id", "customer_id", "business_date", "event_id", "ingested_at")]
+    + [T.StructField("pending", T.BooleanType(), True)]
+)
+ARRIVALS = T.StructType([f for f in EVENTS.fields if f.name in ("source_file", "ingested_at", "event_id", "order_id", "business_date")])
+PERIOD = T.StructType([T.StructField(name, T.TimestampNTZType(), True) for name in ("since", "left")])
+PENDING_PERIODS = T.StructType(
+    [f for f in EVENTS.fields if f.name in ("order_id", "customer_id", "business_date")]
+    + [T.StructField("periods", T.ArrayType(PERIOD), True), T.StructField("batch_id", T.LongType(), True)]
+)
+RECOVERED = T.StructType(EVENTS.fields + [T.StructField("original_status", T.StringType(), True)])
 REJECTED_LINES = T.StructType(LANDED_LINES.fields + [T.StructField("reason", T.StringType(), True)])
 
 
@@ -86,6 +98,10 @@ LAYERS = {
         Layer("replayed_runs", REPLAYED_RUNS, partitioned=False),
         Layer("replayed_dates", REPLAYED_DATES, partitioned=False),
         Layer("refined_versions", REFINED_VERSIONS),
+        Layer("status_marks", STATUS_MARKS),
+        Layer("pending_periods", PENDING_PERIODS),
+        Layer("arrivals", ARRIVALS),
+        Layer("recovered", RECOVERED),
         Layer("refined_deltas", _with_batch(EVENTS)),
         Layer("latest_deltas", _with_batch(EVENTS)),
         Layer("customer_daily_deltas", _with_batch(CUSTOMER_DAILY)),

@@ -10,16 +10,18 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.window import DateSet, run_timestamp
 from tidemark.operators import quality
 from tidemark.operators.dimensions import per_date
-from tidemark.operators.faults import SHAPES, all_faults
+from tidemark.operators.faults import SHAPES, all_faults, right_layers
+from tidemark.operators.recovery import standardised
 from tidemark.operators.rollups import added_by_customer
 from tidemark.plans import refresh
-from tidemark.plans.store import LayerStore
+from tidemark.plans.store import RECOVERED, LayerStore
+from tidemark.schemas import ALLOWED_STATUSES, columns
 
 # So many new keys (8 bytes each) are sent to every task; more are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
@@ -106,3 +108,32 @@ def erase_customers(store: LayerStore, customers: Sequence[int], run_ts: dt.date
     totals = store.read("summary", touched).select("business_date", "total_customers", "total_orders", "total_amount")
     zero = {name: F.coalesce(name, F.lit(0)).cast(totals.schema[name].dataType).alias(name) for name in totals.columns[1:]}
     return removed.join(per_date(totals), "business_date", "left").select(*removed.columns, *zero.values())
+
+
+def recover_events(store: LayerStore, events: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Rebuilds all layers with statuses brought to standard spelling; returns the dates with recovered events.
+
+    The store keeps each recovered event with its original status (``recovered``), and
+    quarantines what stays invalid. Changes are against a rebuild from the events as they are.
+    """
+    spelled = standardised(events)
+    regained = spelled.where("original_status is not null").select(*columns(RECOVERED)).distinct()
+    store.overwrite("recovered", regained)
+    refresh.refresh_window(store, spelled.drop("original_status"), None, run_ts)
+    counts = store.read("recovered").groupBy("business_date").agg(F.count(F.lit(1)).alias("recovered_events"))
+    measures = ["total_orders", "total_amount", *(f"{s}_amount" for s in ALLOWED_STATUSES)]
+    was = right_layers(events)["summary"].select("business_date", *(F.col(m).alias(f"was_{m}") for m in measures))
+    joined = counts.join(per_date(store.read("summary")), "business_date").join(per_date(was), "business_date", "left")
+
+    def change(measure: str, name: str) -> Column:
+        kind = joined.schema[measure].dataType
+        return (F.col(measure) - F.coalesce(f"was_{measure}", F.lit(0))).cast(kind).alias(name)
+
+    return joined.select(
+        "business_date",
+        "recovered_events",
+        "total_orders",
+        "total_amount",
+        change("total_orders", "orders_change"),
+        *(change(f"{s}_amount", f"{s}_amount_change") for s in ALLOWED_STATUSES),
+    )
