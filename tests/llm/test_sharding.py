@@ -49,3 +49,9 @@ def test_a_key_of_many_empty_rows_is_ranked_by_several_tasks(spark):
     assert max(Counter(row["task"] for row in empty).values()) <= 4000
     slots = sorted(row["slot"] for row in found if row["shard"] == empty[0]["shard"])
     assert slots == list(range(len(slots)))
+
+
+def test_equal_records_of_a_small_table_stay_together(spark):
+    rows = [(k, f"key {k}", 100 + k % 1900, None) for k in range(1800)] + [(10_000 + k, "empty", 1, None) for k in range(200)]
+    found = assign_shards(spark.createDataFrame(rows, LAYOUT), 8, "key", "size", "id").collect()
+    assert len({row["shard"] for row in found if row["key"] == "empty"}) == 1

@@ -80,3 +80,11 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(str(row["doc_id"]) for row in kept.collect()) == ["0", "2", "None"]
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_are_different_documents(spark):
+    first, second, third = (prose(seed, 80) for seed in (20, 21, 22))
+    rows = [(1, first), (5, first), (5, second), (5, third), (5, third), (7, second), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted((tuple(row) for row in simhash.keep_one_of_each(docs).collect()), key=str)
+    assert kept == sorted([(1, first), (5, second), (5, third), (7, None)], key=str)

@@ -97,3 +97,11 @@ def test_totals_at_any_limit_match_the_lengths(spark):
         assert row["truncated_tokens"] == sum(min(n, row["context_limit"]) for n in known)
     assert token_counts.quantile(histogram, 0.5) == sorted(known)[(len(known) - 1) // 2]
     assert token_counts.length_histogram(lengths.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " ", " \t"])
+def test_very_long_white_space_is_counted(space):
+    own = token_counts._encoding(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
+    assert token_counts.count_tokens(own, f"a{space * 2_000_000}b") > 2
+    for text in (f"one{space * 1500}two  three", space * 1500, f"{space * 1500}.", f"a {space * 999}b"):
+        assert token_counts.count_tokens(own, text) == len(own.encode_ordinary(text))

@@ -7,8 +7,8 @@ ones all but the smallest id. What remains is rendered turn by turn.
 
 Turns are ordered by number, then role and text; turns that repeat one exactly count
 once. A null role is rendered as ``unknown`` and a null text as nothing. Rows without a
-conversation id are left out. Markers of the template inside a text are broken up, so
-that no text can pose as a turn. Only the four named columns are read.
+conversation id are left out. Markers of the template inside a text or role are broken up and
+line breaks in a role become spaces, so that neither can pose as a turn. Only the four named columns are read.
 """
 
 from __future__ import annotations
@@ -55,8 +55,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 def render(turns: DataFrame) -> DataFrame:
     """``conv`` and its turns as one ``chat`` text."""
-    safe = F.replace(F.replace("text", F.lit(TURN_START), F.lit("<im_start>")), F.lit(TURN_END), F.lit("<im_end>"))
-    line = F.concat(F.lit(TURN_START), "role", F.lit("\n"), safe, F.lit(TURN_END + "\n"))
+
+    def safe(part: str) -> Column:
+        return F.replace(F.replace(part, F.lit(TURN_START), F.lit("<im_start>")), F.lit(TURN_END), F.lit("<im_end>"))
+
+    role = F.regexp_replace(safe("role"), r"[\r\n]+", " ")
+    line = F.concat(F.lit(TURN_START), role, F.lit("\n"), safe("text"), F.lit(TURN_END + "\n"))
     in_order = F.sort_array(F.collect_list(F.struct("place", line.alias("line"))))
     return turns.groupBy("conv").agg(F.array_join(F.transform(in_order, lambda t: t["line"]), "").alias("chat"))
 

@@ -72,7 +72,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
+        F.xxhash64(text).alias("text_hash"),
     )
     placed = sharding.assign_shards(records, SHARDS, key="text_hash", size="size", id_col="doc_id")
     return placed.select(

@@ -2,34 +2,41 @@
 
 Words are runs of characters other than space, tab, line feed, vertical tab, form feed
 and carriage return. Everything is a Spark SQL expression, so a document is judged
-inside the JVM in the scan's own tasks: no shuffle and no Python.
+inside the JVM in the scan's own tasks: no shuffle and no Python. A rule works out what it
+needs by itself and only when it is reached, so a document that an earlier rule rejects
+costs no more. A text may have up to 67 million words.
 
 A null or empty text has no words and fails the first rule. Repeated rows are judged
 one by one and get equal verdicts. An empty table gives an empty result. Other columns
-of the documents pass through, whatever they are called.
+of the documents pass through.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 8
-SAMPLE_ROWS = 400
+# The documents on which rules are compared, and the longest that may be among them.
+SAMPLE_ROWS, SAMPLE_BYTES = 400, 1 << 16
 
 # Low bits that hold a window's place in its text while windows are sorted by hash.
 _PLACE = (1 << 26) - 1
 
 # Working columns; the prefix keeps them apart from the documents' own columns.
 _WORDS = "_quality_words"
-_LINES = "_quality_lines"
-_WINDOWS = "_quality_windows"
 _ROW = "_quality_row"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named there."""
+    return F.get(F.transform(F.array(value), lambda named: use(named)), F.lit(0))
+
+
 def words(text: Column) -> Column:
     """The text's words in order; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
@@ -86,13 +93,15 @@ class Rule:
 
 
 def measures(text: str) -> dict[str, Column]:
-    """What the rules measure, over the working columns that ``prepared`` adds."""
+    """What is reported of every document, over the columns that ``prepared`` adds."""
+    lines = bound(word_lines(F.col(text)), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    hashed = F.transform(_WORDS, lambda word: F.xxhash64(word))
     found = {
         "n_words": F.size(_WORDS),
         "word_chars": F.char_length(F.array_join(_WORDS, "")),
         "n_symbols": F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[#*$%&|<>]")),
-        "n_dup_lines": F.size(_LINES) - F.size(F.array_distinct(_LINES)),
-        "n_repeat_words": repeated_words(F.col(_WINDOWS)),
+        "n_dup_lines": lines,
+        "n_repeat_words": bound(bound(hashed, window_hashes), repeated_words),
     }
     return {name: value.cast("bigint") for name, value in found.items()}
 
@@ -106,26 +115,36 @@ def base_rules(m: dict[str, Column]) -> list[Rule]:
 
 
 def more_rules(m: dict[str, Column], text: str) -> list[Rule]:
-    """Marks of broken extraction: symbols, repeated lines, capitals, glued or split words."""
-    capitals = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\p{Lu}"))
+    """Marks of broken extraction and of text that no one wrote.
+
+    Some compare measures, others read the text again: capitals, words said twice in a row,
+    phrases of three words that hardly ever change, and runs of letters that cannot be
+    spoken or mix with digits, as in encoded data.
+    """
+    plain = F.coalesce(F.col(text), F.lit(""))
+    capitals = F.regexp_count(plain, F.lit(r"\p{Lu}"))
+    said_twice = F.size(F.filter(_WORDS, lambda word, at: word == F.get(_WORDS, at - 1)))
+    phrases = F.transform(_WORDS, lambda word, at: F.xxhash64(word, F.get(_WORDS, at + 1), F.get(_WORDS, at + 2)))
+    unspoken = F.regexp_count(plain, F.lit(r"(?i)[b-df-hj-np-tv-xz]{7,}|[a-z][0-9]+[a-z]"))
     return [
         Rule("symbols", 10 * m["n_symbols"] > 3 * m["n_words"]),
-        Rule("repeated_lines", 10 * m["n_dup_lines"] > 3 * F.size(_LINES)),
+        Rule("repeated_lines", 10 * m["n_dup_lines"] > 3 * F.size(word_lines(F.col(text)))),
         Rule("capitals", 2 * capitals > m["word_chars"]),
         Rule("word_length", (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 25 * m["n_words"])),
+        Rule("stutter", 10 * said_twice > 3 * m["n_words"]),
+        Rule("same_phrases", 4 * F.size(F.array_distinct(phrases)) < m["n_words"]),
+        Rule("encoded_data", 2 * unspoken > m["n_words"]),
     ]
 
 
 def prepared(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with the working columns the measures read.
+    """The documents with their words.
 
     The row number is not used as such: a column that differs from run to run keeps
     Spark from moving a later filter below this step, where it would split each text
     once more for every rule.
     """
-    split = docs.withColumns({_WORDS: words(F.col(text)), _LINES: word_lines(F.col(text))})
-    hashed = split.withColumn(_WINDOWS, F.transform(_WORDS, lambda word: F.xxhash64(word)))
-    return hashed.withColumns({_WINDOWS: window_hashes(F.col(_WINDOWS)), _ROW: F.monotonically_increasing_id()})
+    return docs.withColumns({_WORDS: words(F.col(text)), _ROW: F.monotonically_increasing_id()})
 
 
 def cheapest_first(sample: DataFrame, rules: list[Rule], clock=time.perf_counter) -> list[Rule]:
@@ -144,13 +163,10 @@ def cheapest_first(sample: DataFrame, rules: list[Rule], clock=time.perf_counter
     return [rule for _, _, rule in sorted(worth, key=lambda w: w[:2])]
 
 
-def ordered_rules(docs: DataFrame, rules: list[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Orders ``rules`` on ``sample_rows`` documents, kept in memory for the comparison."""
-    sample = prepared(docs.select(text).limit(sample_rows), text).persist()
-    try:
-        return cheapest_first(sample, rules)
-    finally:
-        sample.unpersist()
+def sample_of(docs: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Up to ``rows`` texts from as few partitions as hold them, on which rules are compared."""
+    short = docs.where(F.coalesce(F.octet_length(text), F.lit(0)) <= SAMPLE_BYTES).select(text)
+    return docs.sparkSession.createDataFrame(short.head(rows), short.schema)
 
 
 def rejected_by(rules: list[Rule]) -> Column:
@@ -162,23 +178,31 @@ def rejected_by(rules: list[Rule]) -> Column:
 
 
 def assess(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with every measure, ``base_failed`` and ``kept``."""
-    names = list(measures(text))
-    plain = {name: F.col(f"_quality_{name}") for name in names}
-    rules = ordered_rules(docs, more_rules(measures(text), text), text)
-    measured = prepared(docs, text).withColumns({f"_quality_{n}": m for n, m in measures(text).items()})
-    by_name = {rule.name: rule for rule in more_rules(plain, text)}
+    """The documents with every measure, ``base_failed`` and ``kept``; columns of these names are replaced."""
+    columns = {f"_quality_{name}": value for name, value in measures(text).items()}
+    plain = {name: F.col(f"_quality_{name}") for name in measures(text)}
+    # Measures are reported anyway, so the comparison charges rules only for what they add.
+    sample = prepared(sample_of(docs, text), text).withColumns(columns).persist()
+    try:
+        rules = cheapest_first(sample, more_rules(plain, text))
+    finally:
+        sample.unpersist()
     failed = F.lit(False)
     for rule in base_rules(plain):
         failed = failed | rule.rejects
-    kept = ~failed & rejected_by([by_name[rule.name] for rule in rules]).isNull()
-    own = [c for c in docs.columns if c not in {*names, "base_failed", "kept"}]
-    return measured.select(*own, *(plain[n].alias(n) for n in names), failed.alias("base_failed"), kept.alias("kept"))
+    kept = F.when(failed, False).otherwise(rejected_by(rules).isNull())
+    own = [c for c in docs.columns if c not in {*plain, "base_failed", "kept"}]
+    measured = prepared(docs, text).withColumns(columns)
+    return measured.select(*own, *(plain[n].alias(n) for n in plain), failed.alias("base_failed"), kept.alias("kept"))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """Only the documents that no rule rejects, with their columns as they were."""
     m = measures(text)
-    rules = ordered_rules(docs, base_rules(m) + more_rules(m, text), text)
+    sample = prepared(sample_of(docs, text), text).persist()
+    try:
+        rules = cheapest_first(sample, base_rules(m) + more_rules(m, text))
+    finally:
+        sample.unpersist()
     good = rejected_by(rules).isNull() & (F.col(_ROW) >= 0)
     return prepared(docs, text).where(good).select(*docs.columns)

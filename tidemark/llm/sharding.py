@@ -3,7 +3,7 @@
 Records are ordered by a hash of their key, so records with equal keys lie together.
 A sample drawn in proportion to size gives the splitters, quantiles that cut the order
 into many small ranges; exact sizes of the ranges then decide which shard takes each,
-the largest first. A key that is heavy in the sample is cut by id. A range that turns out
+the largest first. A key heavier than a whole shard is cut by id. A range that turns out
 to hold many more rows or bytes than others is subdivided by a hash of the id, so that no
 task ranks it alone; its pieces stay in one shard, as equal keys do. What passes through the driver is one number for each range, never a record.
 
@@ -33,19 +33,23 @@ _LAST = np.iinfo(np.int64).max
 _WORKING = ("_shard_at", "_shard_tie", "_shard_range")
 
 
-def splitters(sample: list[tuple[int, int]], ranges: int, shards: int) -> np.ndarray:
-    """Quantiles of a sorted sample of (key hash, id hash), as the last place of each range but one.
+def splitters(sample: list[tuple[int, int, float]], ranges: int, shards: int) -> np.ndarray:
+    """Weighted quantiles of a sorted sample of (key hash, id hash, weight), as the last place of each range but one.
 
     A range ends with its last key, so that equal keys stay together. Only a key that
-    holds over a quarter of a shard's fair share is cut between ids.
+    alone holds more than a shard's fair share is cut between ids.
     """
-    times = Counter(at for at, _ in sample)
-    heavy = {at for at, n in times.items() if 4 * shards * n > len(sample)}
+    if not sample:
+        return np.zeros((0, 2), np.int64)
+    held: Counter[int] = Counter()
+    for at, _, weight in sample:
+        held[at] += weight
+    reached = np.cumsum([weight for _, _, weight in sample])
+    heavy = {at for at, weight in held.items() if shards * weight > reached[-1]}
     cuts = {(at, _LAST) for at in heavy}
-    for k in range(1, ranges):
-        if sample:
-            at, tie = sample[k * len(sample) // ranges]
-            cuts.add((at, tie if at in heavy else _LAST))
+    for k in np.searchsorted(reached, reached[-1] * np.arange(1, ranges) / ranges):
+        at, tie, _ = sample[k]
+        cuts.add((at, tie if at in heavy else _LAST))
     return np.array(sorted(cuts), np.int64).reshape(-1, 2)
 
 
@@ -83,16 +87,18 @@ def assign_shards(
 ) -> DataFrame:
     """The records with ``shard`` (from 0) and ``slot``, their gapless place in the shard from 0.
 
-    Records of equal ``key`` share a shard, unless the key alone holds over a quarter of
-    a shard's fair share of the total ``size``.
+    Records of equal ``key`` share a shard, unless the key alone holds more than a shard's
+    fair share of the total ``size``.
     """
     at, tie, number = _WORKING
     placed = records.withColumns({at: F.xxhash64(key), tie: F.xxhash64(id_col)})
     weight = F.coalesce(F.col(size).cast("double"), F.lit(0.0))
     total, count = placed.agg(F.sum(weight), F.count(F.lit(1))).first()
     ranges = max(shards * ranges_per_shard, -(-count // RANGE_ROWS))
-    drawn = F.rand(1) * (total or 0.0) < weight * (ranges * SAMPLES_PER_RANGE)
-    sample = sorted((row[0], row[1]) for row in placed.where(drawn).select(at, tie).collect())
+    # How often a row is expected to be drawn; one that is drawn for certain stands for all of them.
+    times = weight * F.lit(ranges * SAMPLES_PER_RANGE / (total or 1.0))
+    drawn = placed.where(F.rand(1) < times).select(at, tie, F.greatest(times, F.lit(1.0)))
+    sample = sorted(tuple(row) for row in drawn.collect())
     cuts = splitters(sample, ranges, shards)
 
     def numbered(pieces: np.ndarray) -> DataFrame:

@@ -22,6 +22,7 @@ from functools import lru_cache, partial
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -165,14 +166,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return home.join(copies, "anchor").where(near & (F.col("a") < F.col("b"))).select("a", "b")
 
 
-def near_duplicates(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    shingle_words: int = SHINGLE_WORDS,
-    max_bits: int = MAX_BITS,
-) -> DataFrame:
-    """Columns ``id``, ``fingerprint`` and ``component``, the smallest id of the document's group."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """Columns ``id``, ``fingerprint``, ``group`` (one of its fingerprints) and ``component``, its smallest id."""
     shared_root(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
@@ -181,22 +176,46 @@ def near_duplicates(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")
     )
     named = linked.groupBy("group").agg(F.min("least").alias("component"))
-    return prints.join(linked.join(named, "group").select("fingerprint", "component"), "fingerprint").select(
-        "id", "fingerprint", "component"
+    return prints.join(linked.join(named, "group").select("fingerprint", "group", "component"), "fingerprint").select(
+        "id", "fingerprint", "group", "component"
     )
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """Columns ``id``, ``fingerprint`` and ``component``, the smallest id of the document's group."""
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).drop("group")
+
+
+def keep_one_of_each(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
     """The document with the smallest id of each group, its columns as they were.
 
-    Groups are worked out among ``docs`` alone. Rows that repeat an id are one document:
-    one of them stays. Rows with a null id cannot be told apart and all stay.
+    Groups are worked out among ``docs`` alone. Different texts under one id are different
+    documents: each is judged by its own group. Rows with a null id cannot be told apart
+    and all stay.
     """
-    found = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, **options)
-    copies = found.where("id <> component").select(F.col("id").alias(id_col))
-    kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
-    repeated = found.groupBy("id").count().where("count > 1").limit(1).count()
-    if repeated:
-        known = kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-        return known.unionByName(kept.where(F.col(id_col).isNull()))
-    return kept
+    found = _grouped(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, max_bits)
+    if found.groupBy("id").count().where("count > 1").isEmpty():
+        return docs.join(found.where("id <> component").select(F.col("id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    own = "_simhash_fingerprint"
+
+    @F.pandas_udf("bigint")
+    def signed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64))
+
+    chosen = found.groupBy("group").agg(F.min(F.struct("id", "fingerprint")).alias("one"))
+    chosen = chosen.select(F.col("one.id").alias(id_col), F.col("one.fingerprint").alias(own))
+    printed = docs.where(F.col(id_col).isNotNull()).withColumn(own, signed(F.col(text_col).cast("binary")))
+    kept = printed.join(chosen, [id_col, own], "left_semi").dropDuplicates([id_col, own]).select(*docs.columns)
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

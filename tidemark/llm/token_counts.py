@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pyspark.sql.window import Window
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
+
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -30,6 +33,21 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=merged, special_tokens={})
 
 
+def count_tokens(own: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of a text.
+
+    The word pattern cannot take a very long run of white space at once. Such a run is a
+    piece of its own, but for its last character, which may begin the next word.
+    """
+    total = start = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(own.encode_ordinary(text[start : run.start()]))
+        total += len(own._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(own.encode_ordinary(text[start:]))
+
+
 def token_lengths(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """Column ``length``: each document's number of tokens under a tiktoken rank file."""
     with open(ranks_path, "rb") as file:
@@ -38,7 +56,7 @@ def token_lengths(docs: DataFrame, ranks_path: str, text_col: str = "text") -> D
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _encoding(shared.value)
         for batch in batches:
-            lengths = [len(own.encode_ordinary(text.as_py() or "")) for text in batch.column(0)]
+            lengths = [count_tokens(own, text.as_py() or "") for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], names=["length"])
 
     return docs.select(text_col).mapInArrow(count, "length bigint")

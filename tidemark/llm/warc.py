@@ -130,5 +130,9 @@ def resolve_revisits(
 
 def with_pages(resolved: DataFrame, captures: DataFrame, record: str = "record_id", body: str = "body") -> DataFrame:
     """The resolved captures with the ``page`` each stands for."""
-    pages = captures.select(F.col(record).alias("page_record"), F.col(body).alias("page")).where("page is not null")
-    return resolved.join(pages.dropDuplicates(["page_record"]), "page_record", "left")
+    pages = captures.select(F.col(record).alias("held"), F.col(body).alias("page")).where("page is not null and held is not null")
+    # Captures without a page get keys of their own, so that they don't meet in one task.
+    wanted = F.struct(F.col("page_record").isNotNull().alias("known"), F.coalesce("page_record", "record").alias("record"))
+    keyed = pages.dropDuplicates(["held"]).withColumn("held", F.struct(F.lit(True).alias("known"), F.col("held").alias("record")))
+    found = resolved.withColumn("wanted", wanted).join(keyed, F.col("wanted") == F.col("held"), "left")
+    return found.select("page_record", *(c for c in resolved.columns if c != "page_record"), "page")
