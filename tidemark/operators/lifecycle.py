@@ -218,23 +218,6 @@ def missed_events(events: DataFrame, last_covering: DataFrame) -> DataFrame:
     return missed.select("event_id", "business_date", "ingested_at", "last_covering_run_at").dropDuplicates(["event_id"])
 
 
-__all__ = [
-    "arrival_order_conflicts",
-    "distinct_events",
-    "late_arrival_profile",
-    "missed_events",
-    "order_lifecycle_durations",
-    "orders_split_across_keys",
-    "point_in_time_states",
-    "repriced_orders",
-    "source_file_lineage",
-    "stale_refined_dates",
-    "status_regressions",
-    "status_transition_counts",
-    "status_variants_report",
-]
-
-
 def state_history(events: DataFrame) -> DataFrame:
     """Every status and amount an order state went through, with when each was valid.
 
