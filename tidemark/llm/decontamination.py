@@ -5,9 +5,9 @@ Each benchmark item gives every window of ten consecutive words; an item of fewe
 gives one window of all of them. Documents are scanned against a hash set of the windows
 that every task holds; a hash that matches is verified word for word.
 
-The set is sent out in blocks of bounded size, of which a task holds one at a time. Each
-batch of documents is searched for all blocks in turn, so a row keeps its own findings
-whatever its id is.
+The set is broadcast in packed blocks of bounded size, of which a task unpacks one at a
+time. Each batch of documents is searched for all blocks in turn, so a row keeps its own
+findings whatever its id is.
 
 A null or empty text has no words: as a document it holds nothing, as an item it is never
 found. Items may repeat; those with a null id count as found words but are never named.
@@ -15,18 +15,16 @@ found. Items may repeat; those with a null id count as found words but are never
 
 from __future__ import annotations
 
-import os
 import pickle
 import re
-import tempfile
-import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,37 +113,23 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, length: int, blo
         yield Windows([tuple(row) for row in part.distinct().collect()], length)
 
 
-@lru_cache(maxsize=1)
-def _outbox() -> tempfile.TemporaryDirectory:
-    """A folder for files that executors fetch from this process; it goes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="tidemark-windows-")
-
-
-def _sent(spark: SparkSession, blocks: Iterable[Windows]) -> list[str]:
-    """Sends each block to the executors as a file and returns the files' names."""
-    names = []
-    for windows in blocks:
-        names.append(f"windows-{uuid.uuid4().hex}")
-        path = os.path.join(_outbox().name, names[-1])
-        with open(path, "wb") as file:
-            pickle.dump(windows, file, pickle.HIGHEST_PROTOCOL)
-        spark.sparkContext.addFile(path)
-    return names
+def _sent(spark: SparkSession, blocks: Iterable[Windows]) -> list[Broadcast]:
+    """Each block packed and broadcast, ready for ``_search``."""
+    return [spark.sparkContext.broadcast(zlib.compress(pickle.dumps(windows, pickle.HIGHEST_PROTOCOL), 1)) for windows in blocks]
 
 
 @lru_cache(maxsize=1)
-def _received(name: str) -> Windows:
-    """A block that was sent; a worker keeps the last one it read."""
-    with open(SparkFiles.get(name), "rb") as file:
-        return pickle.load(file)
+def _unpacked(block: Broadcast) -> Windows:
+    """A block that was sent; a worker keeps the last one it unpacked."""
+    return pickle.loads(zlib.decompress(block.value))
 
 
-def _search(texts: list[bytes | None], blocks: list[str]) -> tuple[list[list[tuple[int, int]]], list[set[str | None]]]:
+def _search(texts: list[bytes | None], blocks: list[Broadcast]) -> tuple[list[list[tuple[int, int]]], list[set[str | None]]]:
     """For each text the ranges of word numbers inside a window of any block, and the items found."""
     spans: list[list[tuple[int, int]]] = [[] for _ in texts]
     items: list[set[str | None]] = [set() for _ in texts]
-    for name in blocks:
-        windows = _received(name)
+    for block in blocks:
+        windows = _unpacked(block)
         for k, text in enumerate(texts):
             hit, found = windows.find(words(text))
             spans[k] += hit
@@ -188,7 +172,7 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*pieces, text[last:]])
 
 
-def without_passages(texts: list[bytes | None], blocks: list[str]) -> list[bytes | None]:
+def without_passages(texts: list[bytes | None], blocks: list[Broadcast]) -> list[bytes | None]:
     """The texts with every word inside an occurring window cut out.
 
     All blocks are searched before anything is cut, so windows that overlap go together
