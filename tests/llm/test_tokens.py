@@ -57,12 +57,12 @@ def test_words_and_the_marks_after_them_get_the_ids_of_the_library():
     assert [np.frombuffer(ids, encoder.kind).tolist() for ids in found] == [[*ids, 2] for ids in expected]
 
 
-@pytest.mark.parametrize("file_rows", [50, 10_000])
-def test_token_files_read_back_what_the_library_encodes(spark, file_rows):
+@pytest.mark.parametrize("file_bytes", [1500, 1 << 26])
+def test_token_files_read_back_what_the_library_encodes(spark, file_bytes):
     texts, library = made_up_texts(), Tokenizer.from_file(path("word_bpe_49k.json"))
     folder = "file://" + new_work_folder(spark, "test-token-files").removeprefix("file:")
     docs = documents(spark, texts).orderBy(F.desc("doc_id"))
-    files = token_files.write_token_files(docs, folder, path("word_bpe_49k.json"), 2, sequence_length=64, file_rows=file_rows)
+    files = token_files.write_token_files(docs, folder, path("word_bpe_49k.json"), 2, sequence_length=64, file_bytes=file_bytes)
     found = {row["id"]: row for row in token_files.read_documents(files, folder).collect()}
     start, every = 0, []
     for k, text in enumerate(texts):
@@ -75,6 +75,17 @@ def test_token_files_read_back_what_the_library_encodes(spark, file_rows):
     assert ids.tolist() == every[64:128] and mask.all()
 
 
+def test_rows_that_share_an_id_are_cut_into_files_whole(spark):
+    texts = [f"word {k % 7}" for k in range(400)] + [None] * 100
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, 8).when(F.col("doc_id") % 2 == 0, 1))
+    folder = "file://" + new_work_folder(spark, "test-token-files").removeprefix("file:")
+    files = token_files.write_token_files(docs, folder, path("word_bpe_49k.json"), 2, sequence_length=16, file_bytes=600)
+    found = sorted(token_files.read_documents(files, folder).collect(), key=lambda row: row["start"])
+    assert files.count() > 10
+    assert [row["start"] for row in found] == np.cumsum([0, *(row["n_ids"] for row in found)])[:-1].tolist()
+    assert [row["id"] or 0 for row in found] == sorted(row["doc_id"] or 0 for row in docs.collect())
+
+
 def test_no_documents_make_no_token_files(spark):
     folder = "file://" + new_work_folder(spark, "test-token-files").removeprefix("file:")
     files = token_files.write_token_files(documents(spark, ["a"]).limit(0), folder, path("word_bpe_49k.json"), 2)

@@ -6,10 +6,15 @@ fixed-size lists for each sequence, ``ids`` and ``mask`` (false where the last s
 of a file is filled up), so a reader that maps the file gets a sequence at its offset
 without a copy. Beside it lies an index of the documents in the file.
 
-A file holds a range of document ids. It is written under a name of its own and renamed
-when complete, so a task that is lost or run twice leaves nothing half done. Each
-document ends with ``end_id``; a null or empty text gives that id alone. Rows that
-repeat an id follow one another. An empty table gives no files. Other columns are not read.
+Spark deals the documents out by ranges of ids and sorts each range. A task encodes its
+range as it streams in and begins a new file whenever one has reached ``file_bytes``, so
+memory does not grow with a range: not by long documents, and not by an id that many rows
+repeat. A file is written under a name of its own and renamed when complete, so a task
+that is lost or run twice leaves nothing half done.
+
+Each document ends with ``end_id``; a null or empty text gives that id alone. Rows that
+repeat an id follow one another, those without an id come first. An empty table gives no
+files. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,8 +39,9 @@ from tokenizers import Tokenizer
 from tidemark.llm.batches import parts as in_parts
 
 SEQUENCE_LENGTH = 2048
-FILE_ROWS = 16_000
+FILE_BYTES = 1 << 26
 BATCH_SEQUENCES = 1024
+INDEX_ROWS = 1000
 CACHED_PIECES = 800_000
 
 # Marks that may end a word. None of them belongs to a special token or a contraction.
@@ -119,20 +126,81 @@ def _piece_encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
-def _write(folder: str, name: str, table: pa.Table, rows: int) -> None:
-    """Writes an Arrow file in any file system that Arrow knows, complete or not at all."""
-    system, path = fs.FileSystem.from_uri(folder)
-    part = posixpath.join(path, f".{name}-{uuid.uuid4().hex}")
-    with system.open_output_stream(part) as sink, pa.ipc.new_file(sink, table.schema) as writer:
-        writer.write_table(table, max_chunksize=rows)
-    system.move(part, posixpath.join(path, name))
-
-
-def _sequences(ids: np.ndarray, length: int) -> pa.Table:
-    filled = np.zeros(-(-len(ids) // length) * length, ids.dtype)
-    filled[: len(ids)] = ids
-    columns = {"ids": pa.array(filled), "mask": pa.array(np.arange(len(filled)) < len(ids))}
-    return pa.table({name: pa.FixedSizeListArray.from_arrays(values, length) for name, values in columns.items()})
+class _ArrowFile:
+    """An Arrow file in any file system that Arrow knows; it gets its name when complete."""
+
+    def __init__(self, folder: str, name: str, schema: pa.Schema):
+        self._system, path = fs.FileSystem.from_uri(folder)
+        self._part, self._path = posixpath.join(path, f".{name}-{uuid.uuid4().hex}"), posixpath.join(path, name)
+        self._sink = self._system.open_output_stream(self._part)
+        self._writer = pa.ipc.new_file(self._sink, schema)
+        self.write = self._writer.write_batch
+
+    def close(self) -> None:
+        self._writer.close()
+        self._sink.close()
+        self._system.move(self._part, self._path)
+
+
+class TokenFile:
+    """A file of sequences and its index, written document by document."""
+
+    index_schema = pa.schema({"id": pa.int64(), "start": pa.int64(), "n_ids": pa.int64()})
+
+    def __init__(self, folder: str, part: int, kind: type, length: int):
+        self.part, self.n_ids, self.n_bytes = part, 0, 0
+        self._kind, self._length = np.dtype(kind), length
+        lists = {"ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.bool_(), length)}
+        self._schema = pa.schema(lists)
+        self._sequences = _ArrowFile(folder, _file_name(part), self._schema)
+        self._index = _ArrowFile(folder, _index_name(part), self.index_schema)
+        self._waiting, self._entries = bytearray(), []
+
+    def add(self, doc_id: int | None, ids: bytes) -> None:
+        size = len(ids) // self._kind.itemsize
+        self._entries.append((doc_id, self.n_ids, size))
+        self._waiting += ids
+        self.n_ids += size
+        self.n_bytes += len(ids) + 24  # an entry of the index is three numbers
+        if len(self._entries) == INDEX_ROWS:
+            self._write_entries()
+        batch = BATCH_SEQUENCES * self._length * self._kind.itemsize
+        if len(self._waiting) >= batch:
+            whole = len(self._waiting) // batch * batch
+            for at in range(0, whole, batch):
+                self._write_sequences(bytes(self._waiting[at : at + batch]))
+            del self._waiting[:whole]
+
+    def _write_entries(self) -> None:
+        columns = [pa.array(column, pa.int64()) for column in zip(*self._entries)]
+        self._index.write(pa.RecordBatch.from_arrays(columns, schema=self.index_schema))
+        self._entries = []
+
+    def _write_sequences(self, encoded: bytes) -> None:
+        ids = np.frombuffer(encoded, self._kind)
+        filled = np.zeros(-(-len(ids) // self._length) * self._length, self._kind)
+        filled[: len(ids)] = ids
+        columns = [pa.array(filled), pa.array(np.arange(len(filled)) < len(ids))]
+        lists = [pa.FixedSizeListArray.from_arrays(values, self._length) for values in columns]
+        self._sequences.write(pa.RecordBatch.from_arrays(lists, schema=self._schema))
+
+    def close(self) -> tuple[int, int]:
+        """Completes both files and returns the number of the file and of its ids."""
+        if self._entries:
+            self._write_entries()
+        if self._waiting:
+            self._write_sequences(bytes(self._waiting))
+        self._index.close()
+        self._sequences.close()
+        return self.part, self.n_ids
+
+
+def _file_name(part: int) -> str:
+    return f"{part:016x}.arrow"
+
+
+def _index_name(part: int) -> str:
+    return f"{part:016x}.index.arrow"
 
 
 def write_token_files(
@@ -143,57 +211,47 @@ def write_token_files(
     id_col: str = "doc_id",
     text_col: str = "text",
     sequence_length: int = SEQUENCE_LENGTH,
-    file_rows: int = FILE_ROWS,
+    file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Writes the files below ``folder`` (a URI) and returns a row for each: ``part``, ``start`` and ``n_ids``.
 
-    ``start`` is the number of ids in all files before. Ids of documents are numbers; a
-    null one comes first.
+    ``part`` numbers files in the order of their documents, with gaps; ``start`` is the
+    number of ids in all files before. Ids of documents are numbers. A file ends with the
+    document that brings it to ``file_bytes``.
     """
-    spark = docs.sparkSession
     with open(vocabulary_path, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
-    read = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    files = -(-read.count() // file_rows)
-    shares = [k / files for k in range(1, files)]
-    cuts = read.agg(F.percentile_approx("id", shares, 100 * files)).first()[0] if shares else []
-    borders = np.unique(np.array(cuts or [], np.int64))
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _piece_encoder(shared.value)
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, current = _piece_encoder(shared.value), None
+        following, done = TaskContext.get().partitionId() << 32, []
         for batch in batches:
-            ids = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
-            parts = pa.array(np.searchsorted(borders, ids).astype(np.int32))
-            encoded = pa.array(own.encode(batch.column(1).to_pylist(), end_id), pa.binary())
-            yield pa.RecordBatch.from_arrays([parts, batch.column(0), encoded], names=["part", "id", "ids"])
-
-    def store(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("id", "ascending")]) if rows["id"].null_count == 0 else _nulls_first(rows)
-        part, kind = rows["part"][0].as_py(), _piece_encoder(shared.value).kind
-        encoded = rows["ids"].to_pylist()
-        sizes = np.array([len(ids) for ids in encoded], np.int64) // np.dtype(kind).itemsize
-        ids = np.frombuffer(b"".join(encoded), kind)
-        index = pa.table({"id": rows["id"], "start": np.cumsum(sizes) - sizes, "n_ids": sizes})
-        _write(folder, f"{part:08d}.index.arrow", index, len(sizes))
-        _write(folder, f"{part:08d}.arrow", _sequences(ids, sequence_length), BATCH_SEQUENCES)
-        return pa.table({"part": pa.array([part], pa.int32()), "n_ids": pa.array([len(ids)], pa.int64())})
-
-    encoded = read.mapInArrow(encode, "part int, id bigint, ids binary")
-    written = encoded.groupBy("part").applyInArrow(store, "part int, n_ids bigint").checkpoint()
+            for doc_id, ids in zip(batch.column(0).to_pylist(), own.encode(batch.column(1).to_pylist(), end_id)):
+                if current is None:
+                    current, following = TokenFile(folder, following, own.kind, sequence_length), following + 1
+                current.add(doc_id, ids)
+                if current.n_bytes >= file_bytes:
+                    done.append(current.close())
+                    current = None
+        if current is not None:
+            done.append(current.close())
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*done)], names=["part", "n_ids"])
+
+    read = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    # The text's hash lets Spark cut between different texts of one id.
+    order = [F.col("id"), F.xxhash64("text")]
+    ranged = read.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = ranged.mapInArrow(store, "part bigint, n_ids bigint").checkpoint()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return written.select("part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"), "n_ids")
 
 
-def _nulls_first(rows: pa.Table) -> pa.Table:
-    order = pa.compute.sort_indices(rows, [("id", "ascending")], null_placement="at_start")
-    return rows.take(order)
-
-
 def sequence(folder: str, part: int, number: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the mask of one sequence of a file; from a local file only its pages are read."""
-    with _opened(folder, f"{part:08d}.arrow") as source:
+    with _opened(folder, _file_name(part)) as source:
         reader = pa.ipc.open_file(source)
         batch = reader.get_batch(number // BATCH_SEQUENCES)
         row = number % BATCH_SEQUENCES
@@ -216,18 +274,18 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, first, size in zip(*(column.to_pylist() for column in batch.columns)):
-                with _opened(folder, f"{part:08d}.index.arrow") as source:
+                with _opened(folder, _index_name(part)) as source:
                     index = pa.ipc.open_file(source).read_all().combine_chunks()
-                with _opened(folder, f"{part:08d}.arrow") as source:
+                with _opened(folder, _file_name(part)) as source:
                     stored = pa.ipc.open_file(source).read_all()
                     ids = np.concatenate([chunk.flatten().to_numpy() for chunk in stored["ids"].chunks])[:size]
                 starts, sizes = index["start"].to_numpy(), index["n_ids"].to_numpy()
-                for at in range(0, len(starts), 1000):
-                    some = slice(at, at + 1000)
+                for at in range(0, len(starts), INDEX_ROWS):
+                    some = slice(at, at + INDEX_ROWS)
                     found = [ids[a : a + n].astype("<u4").tobytes() for a, n in zip(starts[some], sizes[some])]
-                    columns = [index["id"].slice(at, 1000).combine_chunks(), pa.array(starts[some] + first), pa.array(sizes[some]), pa.array(found, pa.binary())]
+                    columns = [index["id"].slice(at, INDEX_ROWS).combine_chunks(), pa.array(starts[some] + first), pa.array(sizes[some]), pa.array(found, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n_ids", "ids"])
 
-    # A stated number of partitions, which Spark does not join into fewer: a file for each task.
-    spread = files.select("part", "start", "n_ids").repartition(max(1, files.count()), "part")
+    # Dealt out in turn over a stated number of partitions, which Spark does not join into fewer: a file for each task.
+    spread = files.select("part", "start", "n_ids").repartition(max(1, files.count()))
     return spread.mapInArrow(read, "id bigint, start bigint, n_ids bigint, ids binary")
