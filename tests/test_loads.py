@@ -102,6 +102,15 @@ def test_numbering_spans_buckets(spark):
     assert got == list(range(10, 10 + len(got)))
 
 
+def test_numbering_orders_sparse_and_negative_values(spark):
+    values = sorted({(-1) ** k * k**7 for k in range(300)})
+    df = spark.createDataFrame([(v,) for v in reversed(values)], "line_id bigint")
+    first = spark.createDataFrame([(5,)], "first int")
+    numbered = number_in_order(df, "line_id", first, name="n", bucket_width=1000)
+    assert {r["line_id"]: r["n"] for r in numbered.collect()} == {v: k for k, v in enumerate(values, 5)}
+    assert number_in_order(df.limit(0), "line_id").count() == 0
+
+
 def test_upsert_keeps_the_newest_and_repeats_are_no_ops(spark):
     store = LayerStore(spark, new_work_folder(spark, "upsert-test"))
     old = spark.createDataFrame(
