@@ -46,7 +46,12 @@ def normal(piece: str) -> str:
 
 
 class Lexicon:
-    """Terms, and a table of states that accepts them and their misspellings."""
+    """Terms, and a table of states that accepts them and their misspellings.
+
+    A state lists only the letters that lead on from it, all others share one follower. So
+    the table grows with the letters of the terms (a few kilobytes for each term), not
+    with the alphabet, and the terms are bounded by the sample they are learned from.
+    """
 
     def __init__(self, terms: list[str], misspelled_length: int = MISSPELLED_LENGTH):
         children: list[dict[str, int]] = [{}]
@@ -84,23 +89,32 @@ class Lexicon:
             return closed(found)
 
         start = closed({0: 0})
-        states, rows, kinds = {start: 0}, [], []
+        states, kinds, others = {start: 0}, [], []
+        keys, targets = [], []
+        self._width = len(letters) + 1
         waiting = [start]
-        for state in waiting:
+        for number_of_state, state in enumerate(waiting):
             kinds.append(min((1 + edits for node, edits in state if node in ends and edits <= ends[node]), default=0))
-            targets = {None: step(state, None)}
-            targets |= {letter: step(state, letter) for node, _ in state for letter in children[node]}
-            for target in targets.values():
+            follower = step(state, None)
+            found = {letter: step(state, letter) for letter in sorted({letter for node, _ in state for letter in children[node]})}
+            for target in (follower, *found.values()):
                 if target not in states:
                     states[target] = len(states)
                     waiting.append(target)
-            row = np.full(len(letters) + 2, states[targets[None]], np.int32)
-            row[-1] = states[state]
-            for letter, target in targets.items():
-                if letter is not None:
-                    row[number[letter]] = states[target]
-            rows.append(row)
-        self._table, self._kinds = np.array(rows), np.array(kinds, np.int8)
+            others.append(states[follower])
+            for letter, target in found.items():
+                if target != follower:
+                    keys.append(number_of_state * self._width + number[letter])
+                    targets.append(states[target])
+        order = np.argsort(np.array(keys, np.int64))
+        self._keys = np.append(np.array(keys, np.int64)[order], np.iinfo(np.int64).max)
+        self._targets = np.append(np.array(targets, np.int32)[order], 0)
+        self._others, self._kinds = np.array(others, np.int32), np.array(kinds, np.int8)
+
+    def _next(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        key = state.astype(np.int64) * self._width + symbols
+        at = np.searchsorted(self._keys, key)
+        return np.where(self._keys[at] == key, self._targets[at], self._others[state])
 
     def kinds(self, words: list[str]) -> np.ndarray:
         """For each word 1 if it is a term, 2 if it is one edit away from one, else 0."""
@@ -110,10 +124,10 @@ class Lexicon:
             return found
         codes = np.array([words[k] for k in short], f"U{self.longest}").view(np.uint32).reshape(len(short), -1)
         symbols = self._symbols[np.minimum(codes, len(self._symbols) - 1)]
-        symbols[codes == 0] = self._table.shape[1] - 1  # the end of a word keeps its state
         state = np.zeros(len(short), np.int32)
         for place in range(symbols.shape[1]):
-            state = self._table[state, symbols[:, place]]
+            going = np.flatnonzero(codes[:, place])
+            state[going] = self._next(state[going], symbols[going, place])
         found[short] = self._kinds[state]
         return found
 
