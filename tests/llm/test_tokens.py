@@ -47,6 +47,17 @@ def test_words_that_fail_the_pair_check_are_merged_like_all_others():
     assert codec.decode([None, 10**9, -1, *encoded[0]]) == words[0]
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "a", "ab", "etaoinETAOIN", "éñ日本ab"])
+def test_very_long_words_get_the_ids_of_the_library(letters):
+    with open(path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        codec = bpe.Codec(file.read())
+    library, draw = Tokenizer.from_file(path("byte_bpe_50k.json")), random.Random(5)
+    for size in (999, 1001, 4000, 60_001):
+        word = "".join(draw.choices(letters, k=size))
+        found = np.frombuffer(codec.encode([word])[0], np.int32).tolist()
+        assert found == library.encode(word, add_special_tokens=False).ids
+
+
 def test_words_and_the_marks_after_them_get_the_ids_of_the_library():
     with open(path("word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = token_files.PieceEncoder(file.read())

@@ -4,7 +4,8 @@ Byte-pair encoding merges the neighbours that come first in the vocabulary's lis
 merges until none is left. A sequence of tokens is what that gives exactly if every two
 neighbours, taken alone, would stay apart. So words new to a batch are first cut into
 the longest tokens that fit, numpy then tests all neighbouring tokens at once, and only
-words with a pair that fails are merged step by step.
+words with a pair that fails are merged step by step; of a very long one, such as data
+embedded in a page, only the stretches around these pairs.
 
 The vocabulary is a file of the tokenizers library for a byte-level model without a
 normaliser: ids equal that library's ``encode(text, add_special_tokens=False)``, and
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import parts
 
 CACHED_PIECES = 400_000
+LONG_WORD = 1000  # bytes
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORD = regex.compile(
@@ -183,6 +185,27 @@ class Codec:
         order = np.argsort(owner, kind="stable")
         return tokens[order], owner[order]
 
+    def mended(self, word: bytes, tokens: np.ndarray) -> np.ndarray:
+        """The tokens of a long word, from proposed ones.
+
+        Stretches around pairs that fail are merged anew until no pair fails. Each time
+        they reach twice as far, so that in the end one may be the whole word.
+        """
+        reach = 2
+        while len(failed := 1 + np.flatnonzero(self._joined(tokens[:-1], tokens[1:]))):
+            starts, ends = np.maximum(failed - reach, 0), np.minimum(failed + reach, len(tokens))
+            apart = starts[1:] > ends[:-1]
+            starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
+            at = np.cumsum([0, *(len(self.bytes_of[token]) for token in tokens.tolist())])
+            merged, owner = self.merged([word[a:b] for a, b in zip(at[starts].tolist(), at[ends].tolist())])
+            change = np.zeros(len(tokens) + 1, np.int64)
+            change[starts], change[ends] = 1, -1
+            kept = np.flatnonzero(np.cumsum(change)[:-1] == 0)
+            places = np.concatenate([kept, starts[owner]])
+            tokens = np.concatenate([tokens[kept], merged])[np.argsort(places, kind="stable")]
+            reach *= 2
+        return tokens
+
     def _learn(self, words: Iterable[str]) -> None:
         """Adds the ids of new words to the cache."""
         new = [word for word in set(words) if word not in self._words]
@@ -193,8 +216,13 @@ class Codec:
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         failed = np.unique(owner[inner[self._joined(tokens[inner], tokens[inner + 1])]])
         self._keep(new, tokens, owner)
-        if len(failed):
-            self._keep([new[k] for k in failed], *self.merged([encoded[k] for k in failed]))
+        short = [k for k in failed.tolist() if len(encoded[k]) < LONG_WORD]
+        if short:
+            self._keep([new[k] for k in short], *self.merged([encoded[k] for k in short]))
+        for k in failed.tolist():
+            if len(encoded[k]) >= LONG_WORD:
+                first, last = np.searchsorted(owner, [k, k + 1])
+                self._words[new[k]] = self.mended(encoded[k], tokens[first:last]).astype(np.int32).tobytes()
 
     def _keep(self, words: list[str], tokens: np.ndarray, owner: np.ndarray) -> None:
         ids = tokens.astype(np.int32).tobytes()
