@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
+from tests.helpers import DAY, event, events, ts
 from tidemark.functions.window import DateWindow, timestamp_literal
 from tidemark.operators import quality, versions
 from tidemark.plans import refresh, replay
@@ -163,6 +164,24 @@ def test_replay_set_based_equals_run_by_run(spark, raw):
     assert same(set_based, in_order)
 
 
+def test_published_totals_are_restated_by_the_request_that_sees_a_change(spark):
+    # made-up events of one date: a late correction, a repeat that changes nothing, and one after the last request
+    rows = [
+        event(1, 10, "pending", "5.00", arrived=ts(0, 9)),
+        event(2, 11, "paid", "2.00", arrived=ts(0, 9), customer_id=8),
+        event(3, 10, "paid", "6.50", arrived=ts(1, 9)),
+        event(4, 10, "paid", "6.50", arrived=ts(3, 9)),
+        event(5, 12, "paid", "9.00", arrived=ts(5, 9)),
+    ]
+    requests = [(k, f"made-up__{k}", DAY, ts(k), None, -1 if k == 1 else 3) for k in range(5)]
+    runs = spark.createDataFrame(requests, refresh_runs(spark, tables_dir("odd")).schema)
+    found = replay.published_revisions(runs, events(spark, rows)).orderBy("revision").collect()
+    assert [(row["run_id"], row["revision"], row["published_at"]) for row in found] == [(0, 1, ts(0)), (2, 2, ts(2))]
+    assert [(row["total_customers"], row["pending_orders"], row["paid_orders"]) for row in found] == [(2, 1, 1), (2, 0, 2)]
+    assert [str(row["amount_change"]) for row in found] == ["7.00", "1.50"]
+    assert replay.published_revisions(runs, events(spark, [])).isEmpty()
+
+
 def test_delete_window_empties_only_its_dates(spark, raw, seeded):
     store = seeded()
     refresh.refresh_window(store, raw, WINDOW, RUN_A)

@@ -143,6 +143,15 @@ def replay_refresh_runs_history(spark: SparkSession, tables_dir: str) -> DataFra
     return store.read("replayed_runs")
 
 
+def published_summary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each business date's published totals changed, one row for each refresh request that changed them.
+
+    Shows what readers of the day totals saw and when a refresh restated it; events that no
+    refresh has carried into the layers yet are left out.
+    """
+    return replay.published_revisions(refresh_runs(spark, tables_dir), order_events(spark, tables_dir))
+
+
 def events_missed_by_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events that arrived after the last refresh covering their business date."""
     events = order_events(spark, tables_dir)

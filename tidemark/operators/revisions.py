@@ -2,7 +2,7 @@
 
 A late event changes a total by what it adds less what it replaces. Adding up these signed
 changes per day of arrival gives the totals as known on every day from one reading of the
-log, without a rebuild for each day.
+log, without a rebuild for each day. The same holds for the refreshes that publish events.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ def _contributions(state: str) -> dict[str, Column]:
     return found
 
 
-def arrival_day_changes(events: DataFrame) -> DataFrame:
-    """Per ``business_date`` and day of arrival ``known_on``, by how much each measure changed.
+def total_changes(events: DataFrame, known_on: Column) -> DataFrame:
+    """Per ``business_date`` and ``known_on``, by how much each measure changed.
 
-    Of the events of an order's state that arrived on one day only the newest counts: it
-    replaces what was known on earlier days.
+    ``known_on`` says when an event became known and must not fall as arrivals go on. Of the
+    events of an order's state that became known together only the newest counts: it replaces
+    what was known before.
     """
-    known = valid_events(events).select(*STATE_KEY, "status", "amount", "ingested_at", "event_id", F.to_date("ingested_at").alias("known_on"))
+    known = valid_events(events).select(*STATE_KEY, "status", "amount", "ingested_at", "event_id", known_on.alias("known_on"))
     daily = keep_newest(known, [*STATE_KEY, "known_on"]).withColumn("state", F.struct("status", "amount"))
     before = F.lag("state").over(Window.partitionBy(*STATE_KEY).orderBy("known_on"))
     steps = daily.withColumn("replaced", before)
@@ -45,11 +46,11 @@ def arrival_day_changes(events: DataFrame) -> DataFrame:
     return orders.unionByName(customers).groupBy("business_date", "known_on").agg(*(F.sum(m).alias(m) for m in REVISED))
 
 
-def summary_revisions(events: DataFrame) -> DataFrame:
-    """The day totals after each day of arrival that changed them, numbered from 1 per business date."""
-    changes = arrival_day_changes(events)
+def summary_revisions(events: DataFrame, known_on: Column | None = None) -> DataFrame:
+    """The day totals after each ``known_on`` (default: day of arrival) that changed them, numbered from 1 per business date."""
+    changes = total_changes(events, F.to_date("ingested_at") if known_on is None else known_on)
     changed = changes.where(" or ".join(f"{m} <> 0" for m in REVISED))
-    # a business date has at most one row for each day of arrival
+    # a business date has at most one row for each day of arrival, or refresh
     order = Window.partitionBy("business_date").orderBy("known_on")
     kinds = {m: "int" if m not in AMOUNT_MEASURES else TOTAL_AMOUNT for m in REVISED}
     return changed.select(

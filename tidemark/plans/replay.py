@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.window import DEFAULT_LOOKBACK_DAYS, DateSet, DateWindow, parse_iso_date, run_timestamp
 from tidemark.operators.dimensions import per_date
+from tidemark.operators.revisions import summary_revisions
 from tidemark.operators.versions import keep_newest, valid_events
 from tidemark.plans import refresh
 from tidemark.plans.store import REPLAYED_DATES, REPLAYED_RUNS, LayerStore
@@ -96,6 +97,18 @@ def first_covering_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     return joined.withColumn("seen_by", F.get(seen, F.lit(0))).drop("covering")
 
 
+def published_revisions(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """The day totals after each request that changed them, numbered from 1 per business date.
+
+    An event counts from the first request that saw it, so the log is read once however many
+    requests cover a date. Events that no request has seen are left out.
+    """
+    seen = first_covering_runs(runs, events).where("seen_by IS NOT NULL")
+    revised = summary_revisions(seen, F.col("seen_by"))
+    request = [F.col("known_on.run_id").alias("run_id"), F.col("known_on.requested_at").alias("published_at")]
+    return revised.select("business_date", *request, *(c for c in revised.columns if c not in ("business_date", "known_on")))
+
+
 def _gains(versions: DataFrame) -> dict[tuple[int, dt.date], DateState]:
     """New refined and customer-day rows by run and date: a state or customer counts where it is first seen."""
 
