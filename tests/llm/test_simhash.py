@@ -54,6 +54,15 @@ def test_links_are_those_of_a_full_comparison(spark):
     assert len(found) == len(wanted)
 
 
+def test_copies_are_never_gathered_for_a_broadcast(spark, capsys):
+    found = simhash.links(spark.range(2000).selectExpr("xxhash64(id) fingerprint").distinct())
+    found.collect()
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(k, k + 1) for k in range(40)]
     links = chain + [(100, k) for k in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (300, 300)]

@@ -158,12 +158,14 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct fingerprints that differ in at most ``max_bits`` bits.
 
     ``prints`` has one row for each distinct ``fingerprint``. An anchor around which many
-    fingerprints lie is split over tasks by Spark's handling of skewed joins.
+    fingerprints lie is split over tasks by Spark's handling of skewed joins. Both sides are
+    shuffled: Spark takes the copies, dozens of each fingerprint, for as few as the
+    fingerprints, and would otherwise gather and broadcast them.
     """
     home = prints.mapInArrow(_at_home, "anchor int, a bigint")
     copies = prints.mapInArrow(partial(_copied, max_bits=max_bits), "anchor int, b bigint")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return home.join(copies, "anchor").where(near & (F.col("a") < F.col("b"))).select("a", "b")
+    return home.join(copies.hint("merge"), "anchor").where(near & (F.col("a") < F.col("b"))).select("a", "b")
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
