@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
+from tidemark.jobs import streams
 from tidemark.operators import rollups, versions
 from tidemark.plans import loads
 from tidemark.plans.store import LayerStore
 from tidemark.schemas import EVENTS, LANDED_LINES, RAW_EVENTS, columns
 from tidemark.session import new_work_folder
-from tidemark.sources.tables import landed_events, order_events
+from tidemark.sources.tables import landed_events, order_events, read_table
 from tidemark.functions.window import DateSet
 from tidemark.streaming.layers import DeltaMerger, LayerMerger, LineLoader, compact, file_stream, read_layer, run_stream
 
@@ -129,3 +130,24 @@ def test_scheduled_compaction_keeps_results(spark, raw):
     assert same(read_layer(store, "refined"), versions.dedup_events(raw))
     customer_days = rollups.customer_day_totals(versions.latest_order_state(raw))
     assert same(read_layer(store, "summary").drop("processing_ts"), rollups.day_totals(customer_days))
+
+
+@pytest.fixture(scope="module")
+def tables_of_many_files(spark):
+    folder = new_work_folder(spark, "many-files")
+    for name in ("order_events", "refined_events", "landed_events"):
+        read_table(spark, tables_dir("odd"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+BACKLOG_JOBS = [
+    streams.stream_refresh_touched_dates,
+]
+
+
+@pytest.mark.parametrize("job", BACKLOG_JOBS)
+def test_a_backlog_of_many_files_is_one_batch(spark, tables_of_many_files, monkeypatch, job):
+    queries = []
+    monkeypatch.setattr(streams, "run_stream", lambda *args: queries.append(run_stream(*args)))
+    job(spark, tables_of_many_files)
+    assert [p["batchId"] for p in queries[0].recentProgress if p["numInputRows"]] == [0]

@@ -3,6 +3,10 @@
 Each job drains what is available (``availableNow``) and returns the layer it keeps.
 Progress is kept in a checkpoint folder beside the layers, so starting the same job
 again over the same folder resumes where it stopped.
+
+Every micro-batch reads what is stored of the dates it touches and writes files for each.
+So a backlog is one micro-batch, however many files it came in; ``files_per_batch`` cuts
+it smaller, for less to repeat after a stop.
 """
 
 from __future__ import annotations
@@ -54,7 +58,7 @@ def stream_daily_summary(spark: SparkSession, tables_dir: str, files_per_batch:
 
 
 def stream_refresh_touched_dates(
-    spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1, run_ts: dt.datetime | None = None
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, run_ts: dt.datetime | None = None
 ) -> DataFrame:
     """Streams raw events over the stored refined layer, refreshing the dates each batch touches."""
     store = new_store(spark, "stream-touched", bases={"refined": refined_events(spark, tables_dir)})
