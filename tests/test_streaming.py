@@ -142,6 +142,7 @@ def tables_of_many_files(spark):
 
 BACKLOG_JOBS = [
     streams.stream_refresh_touched_dates,
+    streams.stream_stuck_pending_orders,
 ]
 
 

@@ -75,7 +75,7 @@ def stream_ingest_landed_files(spark: SparkSession, tables_dir: str, files_per_b
     return store.read_raw_lineage().where("line_id IS NOT NULL").select(*columns(RAW_EVENTS))
 
 
-def stream_stuck_pending_orders(spark: SparkSession, tables_dir: str, hours: int = 24, files_per_batch: int | None = 1) -> DataFrame:
+def stream_stuck_pending_orders(spark: SparkSession, tables_dir: str, hours: int = 24, files_per_batch: int | None = None) -> DataFrame:
     """Orders that stayed pending for more than ``hours``, and when they left that status (null: not yet)."""
     store = new_store(spark, "stream-pending")
     run_stream(_events_stream(spark, tables_dir, files_per_batch), tracking.PendingTracker(store), f"{store.root}/_progress/pending")
