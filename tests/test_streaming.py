@@ -143,6 +143,7 @@ def tables_of_many_files(spark):
 BACKLOG_JOBS = [
     streams.stream_refresh_touched_dates,
     streams.stream_stuck_pending_orders,
+    streams.stream_daily_summary,
 ]
 
 

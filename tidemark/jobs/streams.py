@@ -51,7 +51,7 @@ def stream_customer_daily_totals(spark: SparkSession, tables_dir: str, files_per
     return read_layer(store, "customer_daily").drop("processing_ts")
 
 
-def stream_daily_summary(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_daily_summary(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     store = new_store(spark, "stream-summary")
     maintain_layers(spark, _events_stream(spark, tables_dir, files_per_batch), store, ("summary",))
     return read_layer(store, "summary").drop("processing_ts")
