@@ -144,6 +144,7 @@ BACKLOG_JOBS = [
     streams.stream_refresh_touched_dates,
     streams.stream_stuck_pending_orders,
     streams.stream_daily_summary,
+    streams.stream_customer_daily_totals,
 ]
 
 

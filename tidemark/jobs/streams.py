@@ -45,7 +45,7 @@ def stream_latest_order_state(spark: SparkSession, tables_dir: str, files_per_ba
     return read_layer(store, "latest")
 
 
-def stream_customer_daily_totals(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_customer_daily_totals(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     store = new_store(spark, "stream-customer-daily")
     maintain_layers(spark, _events_stream(spark, tables_dir, files_per_batch), store, ("customer_daily",))
     return read_layer(store, "customer_daily").drop("processing_ts")
