@@ -145,6 +145,7 @@ BACKLOG_JOBS = [
     streams.stream_stuck_pending_orders,
     streams.stream_daily_summary,
     streams.stream_customer_daily_totals,
+    streams.stream_dedup_events,
 ]
 
 

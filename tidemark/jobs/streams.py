@@ -33,7 +33,7 @@ def maintain_layers(
     run_stream(stream, DeltaMerger(store, layers, run_ts), f"{store.root}/_progress/layers")
 
 
-def stream_dedup_events(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     store = new_store(spark, "stream-dedup")
     maintain_layers(spark, _events_stream(spark, tables_dir, files_per_batch), store, ("refined",))
     return read_layer(store, "refined")
