@@ -146,6 +146,7 @@ BACKLOG_JOBS = [
     streams.stream_daily_summary,
     streams.stream_customer_daily_totals,
     streams.stream_dedup_events,
+    streams.stream_ingest_landed_files,
 ]
 
 

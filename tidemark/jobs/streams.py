@@ -67,7 +67,7 @@ def stream_refresh_touched_dates(
     return store.read("refined")
 
 
-def stream_ingest_landed_files(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_ingest_landed_files(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingests delivered line files as a stream into the raw log after order_events; returns the appended rows."""
     store = new_store(spark, "stream-ingest", raw_base=order_events(spark, tables_dir))
     stream = file_stream(spark, table_path(tables_dir, "landed_events*"), LANDED_LINES, files_per_batch)
