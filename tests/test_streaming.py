@@ -147,6 +147,7 @@ BACKLOG_JOBS = [
     streams.stream_customer_daily_totals,
     streams.stream_dedup_events,
     streams.stream_ingest_landed_files,
+    streams.stream_latest_order_state,
 ]
 
 

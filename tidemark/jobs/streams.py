@@ -39,7 +39,7 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str, files_per_batch: i
     return read_layer(store, "refined")
 
 
-def stream_latest_order_state(spark: SparkSession, tables_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_latest_order_state(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     store = new_store(spark, "stream-latest")
     maintain_layers(spark, _events_stream(spark, tables_dir, files_per_batch), store, ("latest",))
     return read_layer(store, "latest")
