@@ -148,6 +148,7 @@ BACKLOG_JOBS = [
     streams.stream_dedup_events,
     streams.stream_ingest_landed_files,
     streams.stream_latest_order_state,
+    streams.stream_delivery_sessions,
 ]
 
 

@@ -82,7 +82,7 @@ def stream_stuck_pending_orders(spark: SparkSession, tables_dir: str, hours: int
     return tracking.stuck_orders(store, hours).withColumnsRenamed({"since": "pending_since", "left": "left_pending_at"})
 
 
-def stream_delivery_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 10, files_per_batch: int | None = 1) -> DataFrame:
+def stream_delivery_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 10, files_per_batch: int | None = None) -> DataFrame:
     """Bursts in which each source file's events arrived, with their events and orders."""
     store = new_store(spark, "stream-arrivals")
     run_stream(_events_stream(spark, tables_dir, files_per_batch), tracking.ArrivalTracker(store), f"{store.root}/_progress/arrivals")
